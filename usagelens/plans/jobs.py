@@ -31,6 +31,7 @@ from usagelens.session import new_run_dir
 from usagelens.sources import files as io
 from usagelens.sources import jdbc
 from usagelens.sources.tables import read_table, read_usage_log
+from usagelens.streaming import ingest as S
 
 DIGEST_AS_OF = "2025-12-29 08:00:00"
 SPAN_START = "2025-07-07 00:00:00"
@@ -482,3 +483,40 @@ def weekly_digest(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF)
     io.write_snapshot(R.weekly_digest(entries(spark, data_dir), as_of)
                       .withColumn("as_of", F.lit(as_of)), out, ["as_of"])
     return _read_back(spark, out, ["panel", "key", "value"])
+
+
+# ---- streams -----------------------------------------------------------------------------
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.read_stream(spark, data_dir, S.USAGE_LOG, "usage_log.parquet")
+
+
+def digest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the log as a stream, keep the weekly digest cube current, return the digests."""
+    run = new_run_dir(spark, "digest_stream")
+    S.digest_cube_stream(_log_stream(spark, data_dir), os.path.join(run, "cube"),
+                         os.path.join(run, "checkpoint"))
+    return S.digest_from_cube(S.latest_snapshot(spark, os.path.join(run, "cube"),
+                                                S._CUBE_SCHEMA))
+
+
+def stream_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_clean_entries")
+    S.clean_entries_stream(_log_stream(spark, data_dir), os.path.join(run, "entries"),
+                           os.path.join(run, "checkpoint"))
+    return S.read_clean_table(spark, os.path.join(run, "entries"))
+
+
+def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_submission_intake")
+    S.submission_intake_stream(
+        S.read_stream(spark, data_dir, S.SUBMISSIONS, "submissions.parquet"),
+        os.path.join(run, "intake"), os.path.join(run, "checkpoint"))
+    return S.read_accepted(spark, os.path.join(run, "intake"))
+
+
+def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_tool_day_totals")
+    S.tool_day_totals_stream(_log_stream(spark, data_dir), os.path.join(run, "totals"),
+                             os.path.join(run, "checkpoint"))
+    return S.latest_snapshot(spark, os.path.join(run, "totals"), S._TOOL_DAY_SCHEMA)
