@@ -24,6 +24,7 @@ from usagelens.operators import changes as X
 from usagelens.operators import clean as C
 from usagelens.operators import filters as Fl
 from usagelens.operators import metrics as M
+from usagelens.operators import models as Mo
 from usagelens.operators import trends as T
 from usagelens.plans import reports as R
 from usagelens.schema import ENTRIES, ENTRY9, ENTRY_COLUMNS
@@ -520,3 +521,17 @@ def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     S.tool_day_totals_stream(_log_stream(spark, data_dir), os.path.join(run, "totals"),
                              os.path.join(run, "checkpoint"))
     return S.latest_snapshot(spark, os.path.join(run, "totals"), S._TOOL_DAY_SCHEMA)
+
+
+# ---- models ------------------------------------------------------------------------------
+
+def purpose_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Mo.purpose_classifier(entries(spark, data_dir))
+
+
+def weekly_entries_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Mo.weekly_entries_forecast(entries(spark, data_dir), SPAN_START, SPAN_END)
+
+
+def user_tool_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Mo.user_tool_clusters(entries(spark, data_dir), _choices(spark, data_dir))
