@@ -305,22 +305,34 @@ def created_duplicates(outcomes: DataFrame) -> DataFrame:
 
 # ---- a whole batch -----------------------------------------------------------------------
 
+def named_entries(entries: DataFrame, *requests: DataFrame) -> DataFrame:
+    """The entries some request names: the only part of the log request checks need."""
+    ids = requests[0].select("entry_id")
+    for r in requests[1:]:
+        ids = ids.unionByName(r.select("entry_id"))
+    return entries.join(ids.where(F.col("entry_id").isNotNull()), "entry_id", "left_semi")
+
+
 def apply_change_batch(entries: DataFrame, submissions: DataFrame, edit_requests: DataFrame,
                        delete_requests: DataFrame, duplicate_requests: DataFrame,
-                       choices: DataFrame) -> dict[str, DataFrame]:
+                       choices: DataFrame, named: DataFrame | None = None) -> dict[str, DataFrame]:
     """One batch of changes, every check made against the log before the batch.
 
     Returns the new log (``log``) and the outcome tables ``submissions``, ``edits``,
     ``deletes`` and ``duplicates``. Edited entries that are also deleted are removed; new ids
-    never collide with existing ones.
+    never collide with existing ones. ``named`` may hold ``named_entries`` of the requests,
+    materialised once by the caller: the outcome tables then never touch the full log, and
+    only the new log makes a pass over it.
     """
     before = entries.select(*ENTRY_COLUMNS)
-    edited, edit_out = update_entries(before, edit_requests)
-    del_out = delete_outcomes(before, delete_requests)
+    lookup = before if named is None else named.select(*ENTRY_COLUMNS)
+    edit_full = edit_outcomes(lookup, edit_requests)
+    edit_out = edit_full.select("req_id", "entry_id", "status", "error")
+    del_out = delete_outcomes(lookup, delete_requests)
     gone = del_out.where(F.col("status") == "deleted").select("entry_id").distinct()
-    kept = edited.join(gone, "entry_id", "left_anti")
+    kept = apply_edits(before, edit_full).join(gone, "entry_id", "left_anti")
     stamped = stamp_submissions(submissions)
-    dup_out = duplicate_entries(before, duplicate_requests, choices)
+    dup_out = duplicate_entries(lookup, duplicate_requests, choices)
     log = (kept.unionByName(stamped.where("is_valid").select(*ENTRY_COLUMNS))
            .unionByName(created_duplicates(dup_out)))
     return {

@@ -409,11 +409,16 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return X.apply_change_batch(
-        C.entry_view(entries(spark, data_dir)), _requests(spark, data_dir, "submissions"),
-        _requests(spark, data_dir, "edit_requests"),
-        _requests(spark, data_dir, "delete_requests"),
-        _requests(spark, data_dir, "duplicate_requests"), _choices(spark, data_dir))
+    before = C.entry_view(entries(spark, data_dir))
+    reqs = {n: _requests(spark, data_dir, n) for n in
+            ("submissions", "edit_requests", "delete_requests", "duplicate_requests")}
+    # The entries the requests name, written once to the checkpoint folder: every outcome
+    # is computed from this small table instead of another pass over the log.
+    named = X.named_entries(before, reqs["edit_requests"], reqs["delete_requests"],
+                            reqs["duplicate_requests"]).checkpoint(eager=True)
+    return X.apply_change_batch(before, reqs["submissions"], reqs["edit_requests"],
+                                reqs["delete_requests"], reqs["duplicate_requests"],
+                                _choices(spark, data_dir), named=named)
 
 
 def run_change_batch(spark: SparkSession, data_dir: str) -> str:
@@ -431,7 +436,8 @@ def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the batch's new snapshot against the log before it."""
-    after = apply_change_batch(spark, data_dir)
+    run = run_change_batch(spark, data_dir)
+    after = _read_back(spark, os.path.join(run, "log"), ENTRY_COLUMNS)
     return X.snapshot_diff(C.entry_view(entries(spark, data_dir)), after)
 
 
