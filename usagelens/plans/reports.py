@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions import iso_date, ntz_literal, week_end
 from usagelens.operators.metrics import mean_of
-from usagelens.operators.trends import _fill, in_period
+from usagelens.operators.trends import in_period
 
 _DIMS = ["purpose", "ai_tool", "manager", "day", "week_end"]
 
@@ -34,17 +34,22 @@ def _gid(grouped: Sequence[str], dims: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, d in enumerate(dims) if d not in grouped)
 
 
-def _long(rows: DataFrame, scope: Column, panel: str, key1: Column | None, key2: Column | None,
-          metrics: dict[str, Column]) -> DataFrame:
+def _panel(cond: Column, panel: str, key1: Column | None, key2: Column | None,
+           metrics: dict[str, Column]) -> list[Column]:
+    """Report rows (as structs) that an aggregate row yields when ``cond`` holds."""
     null = F.lit(None).cast("string")
-    structs = [F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value"))
-               for m, v in metrics.items()]
-    return rows.select(
-        scope.alias("scope"), F.lit(panel).alias("panel"),
+    return [F.when(cond, F.struct(
+        F.lit(panel).alias("panel"),
         (key1 if key1 is not None else null).cast("string").alias("key1"),
         (key2 if key2 is not None else null).cast("string").alias("key2"),
-        F.explode(F.array(*structs)).alias("_mv"),
-    ).select("scope", "panel", "key1", "key2", "_mv.metric", "_mv.value")
+        F.lit(m).alias("metric"), v.cast("double").alias("value")))
+        for m, v in metrics.items()]
+
+
+def _explode_rows(df: DataFrame, structs: list[Column], *keep: str) -> DataFrame:
+    return (df.select(*keep, F.explode(F.filter(F.array(*structs), lambda r: r.isNotNull()))
+                      .alias("_r"))
+            .select(*keep, "_r.panel", "_r.key1", "_r.key2", "_r.metric", "_r.value"))
 
 
 def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool = True,
@@ -54,6 +59,10 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
     Unscoped (``scope = 'all'``) it has eight panels; scoped, six (no manager or purpose
     insights), each over the scope's own entries. Time panels use entries with a timestamp
     in ``[start, end)``, and each scope's calendar spans its own first to last day or week.
+
+    The plan reads the aggregate twice and never filters it first, so both readers share one
+    scan and one shuffle: a projection emits the keyed panels row by row, and one aggregate
+    per scope gathers its days and weeks (one element per calendar day) for gap filling.
     """
     scope = F.col(scope_col) if scope_col else F.lit("all")
     base = entries.where(F.col(scope_col).isNotNull()) if scope_col else entries
@@ -77,45 +86,63 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
         F.sum("duration").alias("_s"),
     )
 
-    def panel_rows(grouped: list[str]) -> DataFrame:
+    def is_set(grouped: list[str]) -> Column:
         cond = F.col("_gid") == _gid(grouped, _DIMS)
         for c in grouped:
             cond = cond & F.col(c).isNotNull()
-        return agg.where(cond)
+        return cond
 
     avg = mean_of("_s", "_n")
-    parts = [
-        _long(panel_rows(["purpose"]), F.col("scope"), "purpose_distribution",
-              F.col("purpose"), None, {"n_entries": F.col("_rows")}),
-        _long(panel_rows(["purpose", "ai_tool"]).where(F.col("_n") > 0), F.col("scope"),
-              "purpose_tool_heatmap", F.col("purpose"), F.col("ai_tool"),
-              {"avg_duration": avg}),
-        _long(panel_rows(["ai_tool"]), F.col("scope"), "total_duration_per_tool",
-              F.col("ai_tool"), None, {"total_duration": F.coalesce(F.col("_s"), F.lit(0))}),
-        _long(panel_rows(["ai_tool"]), F.col("scope"), "tool_effectiveness",
-              F.col("ai_tool"), None, {"avg_duration": avg, "n_tasks": F.col("_n")}),
-    ]
+    structs = (
+        _panel(is_set(["purpose"]), "purpose_distribution", F.col("purpose"), None,
+               {"n_entries": F.col("_rows")})
+        + _panel(is_set(["purpose", "ai_tool"]) & (F.col("_n") > 0), "purpose_tool_heatmap",
+                 F.col("purpose"), F.col("ai_tool"), {"avg_duration": avg})
+        + _panel(is_set(["ai_tool"]), "total_duration_per_tool", F.col("ai_tool"), None,
+                 {"total_duration": F.coalesce(F.col("_s"), F.lit(0))})
+        + _panel(is_set(["ai_tool"]), "tool_effectiveness", F.col("ai_tool"), None,
+                 {"avg_duration": avg, "n_tasks": F.col("_n")}))
     if all_panels:
-        parts += [
-            _long(panel_rows(["manager"]), F.col("scope"), "manager_insights",
-                  F.col("manager"), None, {"n_tasks": F.col("_n"), "avg_duration": avg}),
-            _long(panel_rows(["purpose"]), F.col("scope"), "purpose_insights",
-                  F.col("purpose"), None, {"n_tasks": F.col("_n"), "avg_duration": avg}),
-        ]
-    days = _fill(panel_rows(["day"]).select("scope", "day", "_rows"), ["scope"], "day", 1,
-                 {"_rows": F.lit(0).cast("bigint")})
-    weeks = _fill(panel_rows(["week_end"]).select("scope", "week_end", "_s", "_n"),
-                  ["scope"], "week_end", 7, {"_s": None, "_n": None})
-    parts += [
-        _long(days, F.col("scope"), "daily_counts", iso_date("day"), None,
-              {"n_entries": F.col("_rows")}),
-        _long(weeks, F.col("scope"), "weekly_avg_duration", iso_date("week_end"), None,
-              {"avg_duration": avg}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        structs += (
+            _panel(is_set(["manager"]), "manager_insights", F.col("manager"), None,
+                   {"n_tasks": F.col("_n"), "avg_duration": avg})
+            + _panel(is_set(["purpose"]), "purpose_insights", F.col("purpose"), None,
+                     {"n_tasks": F.col("_n"), "avg_duration": avg}))
+    keyed = _explode_rows(agg, structs, "scope")
+
+    day_set, week_set = is_set(["day"]), is_set(["week_end"])
+    packed = agg.groupBy("scope").agg(
+        F.min(F.when(day_set, F.col("day"))).alias("_d0"),
+        F.max(F.when(day_set, F.col("day"))).alias("_d1"),
+        F.map_from_entries(F.collect_list(F.when(day_set, F.struct("day", "_rows"))))
+        .alias("_days"),
+        F.min(F.when(week_set, F.col("week_end"))).alias("_w0"),
+        F.max(F.when(week_set, F.col("week_end"))).alias("_w1"),
+        F.map_from_entries(F.collect_list(F.when(week_set, F.struct(
+            "week_end", F.struct("_s", "_n"))))).alias("_weeks"))
+    one_day, one_week = F.make_dt_interval(F.lit(1)), F.make_dt_interval(F.lit(7))
+    null = F.lit(None).cast("string")
+
+    def day_row(d: Column) -> Column:
+        n = F.coalesce(F.try_element_at(F.col("_days"), d), F.lit(0))
+        return F.struct(F.lit("daily_counts").alias("panel"), iso_date(d).alias("key1"),
+                        null.alias("key2"), F.lit("n_entries").alias("metric"),
+                        n.cast("double").alias("value"))
+
+    def week_row(w: Column) -> Column:
+        looked = F.try_element_at(F.col("_weeks"), w)
+        return F.struct(F.lit("weekly_avg_duration").alias("panel"), iso_date(w).alias("key1"),
+                        null.alias("key2"), F.lit("avg_duration").alias("metric"),
+                        mean_of(looked["_s"], looked["_n"]).alias("value"))
+
+    empty = F.array().cast("array<struct<panel:string,key1:string,key2:string,metric:string,"
+                           "value:double>>")
+    calendar = F.concat(
+        F.coalesce(F.transform(F.sequence("_d0", "_d1", one_day), day_row), empty),
+        F.coalesce(F.transform(F.sequence("_w0", "_w1", one_week), week_row), empty))
+    calendars = (packed.select("scope", F.explode(calendar).alias("_r"))
+                 .select("scope", "_r.panel", "_r.key1", "_r.key2", "_r.metric", "_r.value"))
+    return keyed.unionByName(calendars)
 
 
 def _bundle(entries: DataFrame, by: Sequence[str], with_share: bool) -> DataFrame:
