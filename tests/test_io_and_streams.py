@@ -32,18 +32,13 @@ def test_csv_round_trip_keeps_tricky_text(spark, tmp_path):
     io.write_csv(df, out)
     back = {r.entry_id: r.notes for r in io.read_csv(spark, out, ENTRY9).collect()}
     for i, n in enumerate(notes):
-        assert back[i] == (None if n == "" else n)
+        assert back[i] == n
     assert io.read_csv(spark, out, ENTRY9).where("entry_id = 0").first().ts.microsecond == 123456
 
 
 def test_csv_round_trip_job_equals_entries(spark, sf0001):
     back = jobs.csv_round_trip(spark, sf0001)
-    expected = C.entry_view(jobs.entries(spark, sf0001)).select(
-        *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else c
-          for c, t in C.entry_view(jobs.entries(spark, sf0001)).dtypes])
-    normal = back.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                           if t == "string" else c for c, t in back.dtypes])
-    assert _rows(normal) == _rows(expected)
+    assert _rows(back) == _rows(jobs.entries(spark, sf0001))
 
 
 def test_snapshot_refuses_its_input(spark, tmp_path):

@@ -15,10 +15,16 @@ from pyspark.sql import types as T
 
 from usagelens.functions import month_start
 
+# Marker written for NULL, so that empty text and NULL stay apart in CSV files.
+CSV_NULL = "\\N"
+
 # CSV options that keep every character of free text: quotes doubled inside quoted fields,
-# no trimming of leading or trailing white space, timestamps with microseconds.
+# no trimming of leading or trailing white space, timestamps with microseconds, empty text
+# quoted and NULL written as the marker above.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "nullValue": CSV_NULL,
+    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -28,6 +34,8 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": CSV_NULL,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
