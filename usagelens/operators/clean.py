@@ -23,27 +23,37 @@ from usagelens.schema import ENTRIES, ENTRY_COLUMNS, LEGACY_COLUMNS
 
 
 def dedupe_deliveries(log: DataFrame) -> DataFrame:
-    """One row per ``entry_id``: repeated deliveries are identical, so any copy will do.
-
-    A hash aggregate on the id; the id is near-unique, so the shuffle is evenly spread.
-    """
+    """One row per ``entry_id``: repeated deliveries are identical, so any copy will do."""
     return log.dropDuplicates(["entry_id"])
 
 
-def clean_entries(log: DataFrame) -> DataFrame:
+_DECODE = {
+    "ts": parse_ts,
+    "task_complexity": decode_task_complexity,
+    "workflow_impact": decode_workflow_impact,
+}
+
+
+def clean_entries(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed, de-duplicated entries with parsed timestamps and decoded legacy codes.
 
     Text, durations and the two legacy integers are kept exactly as stored; no row is dropped
-    for bad values.
+    for bad values. ``columns`` limits the table to ``entry_id`` and the named columns.
+
+    Repeated deliveries repeat every value, so a ``distinct`` over the kept columns leaves
+    one row per ``entry_id``. Unlike keeping the first row per id, it is deterministic:
+    filters and semi joins of later steps (a user, a manager, a time range, the ids some
+    requests name) are pushed below the shuffle, and only the columns a job uses are read.
     """
-    return dedupe_deliveries(log).select(
-        *[F.col(c) for c in ENTRY_COLUMNS[:-1]],
-        parse_ts("ts").alias("ts"),
-        decode_task_complexity("task_complexity").alias("task_complexity"),
-        decode_workflow_impact("workflow_impact").alias("workflow_impact"),
-        F.col("satisfaction"),
-        F.col("time_without_ai"),
-    )
+    names = [f.name for f in ENTRIES.fields]
+    keep = names if columns is None else ["entry_id", *[c for c in names[1:] if c in columns]]
+    return decode_entries(log.select(*keep).distinct())
+
+
+def decode_entries(rows: DataFrame) -> DataFrame:
+    """Parse the timestamp text and decode the legacy codes of de-duplicated log rows."""
+    return rows.select(*[(_DECODE[c](c) if c in _DECODE else F.col(c)).alias(c)
+                         for c in rows.columns])
 
 
 def entry_view(entries: DataFrame) -> DataFrame:
@@ -53,13 +63,14 @@ def entry_view(entries: DataFrame) -> DataFrame:
 
 def parse_timestamps(log: DataFrame) -> DataFrame:
     """Per distinct entry: the stored text and the parsed timestamp."""
-    return dedupe_deliveries(log).select(
+    return log.select("entry_id", "ts").distinct().select(
         "entry_id", F.col("ts").alias("ts_text"), parse_ts("ts").alias("ts"))
 
 
 def display_dates(log: DataFrame) -> DataFrame:
     """Per distinct entry: the stored time rendered as MM/dd/yyyy for display."""
-    return dedupe_deliveries(log).select("entry_id", display_date("ts").alias("display_date"))
+    return (log.select("entry_id", "ts").distinct()
+            .select("entry_id", display_date("ts").alias("display_date")))
 
 
 def conform_legacy_entries(legacy: DataFrame) -> DataFrame:
@@ -114,10 +125,8 @@ def data_quality_report(log: DataFrame) -> DataFrame:
     One aggregate over the de-duplicated entries counts every issue at once; the repeated
     deliveries come from the same pass through the per-id copy count.
     """
-    per_id = log.groupBy("entry_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in _TEXT_FIELDS + ["duration", "ts"]],
-    )
+    per_id = (log.groupBy("entry_id", *_TEXT_FIELDS, "duration", "ts")
+              .agg(F.count(F.lit(1)).alias("_copies")))
     ts = parse_ts("ts")
     checks: list[tuple[str, str, F.Column]] = []
     for c in _TEXT_FIELDS:
@@ -149,5 +158,5 @@ def data_quality_report(log: DataFrame) -> DataFrame:
 
 __all__ = [
     "LEGACY_COLUMNS", "clean_entries", "conform_legacy_entries", "data_quality_report",
-    "dedupe_deliveries", "display_dates", "entry_view", "parse_timestamps", "unify_generations",
+    "decode_entries", "dedupe_deliveries", "display_dates", "entry_view", "parse_timestamps", "unify_generations",
 ]

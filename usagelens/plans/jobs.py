@@ -43,9 +43,16 @@ EXAMPLE_USER = "Maelis Ondragh"
 EXAMPLE_MANAGER = "Tamsa Orrin"
 
 
-def entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical entries of a data folder's log, cleaned lazily in the plan."""
-    return C.clean_entries(read_usage_log(spark, data_dir))
+def entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The canonical entries of a data folder's log, cleaned lazily in the plan.
+
+    With ``columns``, only ``entry_id`` and those columns are read and de-duplicated.
+    """
+    return C.clean_entries(read_usage_log(spark, data_dir), list(columns) or None)
+
+
+# Columns of the application view of an entry, for jobs that return whole entries.
+_E9 = tuple(ENTRY_COLUMNS)
 
 
 # ---- cleaning and conforming -------------------------------------------------------------
@@ -69,165 +76,165 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- statistics --------------------------------------------------------------------------
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.overall_stats(entries(spark, data_dir))
+    return M.overall_stats(entries(spark, data_dir, "duration"))
 
 
 def avg_duration_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.avg_duration_per_tool(entries(spark, data_dir))
+    return M.avg_duration_per_tool(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def total_duration_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.total_duration_per_tool(entries(spark, data_dir))
+    return M.total_duration_per_tool(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def purpose_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.purpose_distribution(entries(spark, data_dir))
+    return M.purpose_distribution(entries(spark, data_dir, "purpose"))
 
 
 def purpose_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.purpose_share(entries(spark, data_dir))
+    return M.purpose_share(entries(spark, data_dir, "purpose"))
 
 
 def tool_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.tool_effectiveness(entries(spark, data_dir))
+    return M.tool_effectiveness(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def manager_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.manager_insights(entries(spark, data_dir))
+    return M.manager_insights(entries(spark, data_dir, "manager", "duration"))
 
 
 def purpose_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.purpose_insights(entries(spark, data_dir))
+    return M.purpose_insights(entries(spark, data_dir, "purpose", "duration"))
 
 
 def pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median duration by manager and tool, in long form."""
-    return (M.pivot_table(entries(spark, data_dir), "manager", "ai_tool", "duration", "median")
+    return (M.pivot_table(entries(spark, data_dir, "manager", "ai_tool", "duration"), "manager", "ai_tool", "duration", "median")
             .select("manager", "ai_tool", "value"))
 
 
 def purpose_tool_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.purpose_tool_heatmap(entries(spark, data_dir))
+    return M.purpose_tool_heatmap(entries(spark, data_dir, "purpose", "ai_tool", "duration"))
 
 
 def distinct_managers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.distinct_managers(entries(spark, data_dir))
+    return M.distinct_managers(entries(spark, data_dir, "manager"))
 
 
 def submission_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.submission_count(entries(spark, data_dir))
+    return M.submission_count(entries(spark, data_dir, "name"))
 
 
 # ---- time series -------------------------------------------------------------------------
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_counts(entries(spark, data_dir))
+    return T.daily_counts(entries(spark, data_dir, "ts"))
 
 
 def weekly_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.weekly_avg_duration(entries(spark, data_dir))
+    return T.weekly_avg_duration(entries(spark, data_dir, "ts", "duration"))
 
 
 def daily_counts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_counts(entries(spark, data_dir), ["name"], SPAN_START, SPAN_END)
+    return T.daily_counts(entries(spark, data_dir, "name", "ts"), ["name"], SPAN_START, SPAN_END)
 
 
 def weekly_avg_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.weekly_avg_duration(entries(spark, data_dir), ["manager"], SPAN_START, SPAN_END)
+    return T.weekly_avg_duration(entries(spark, data_dir, "manager", "ts", "duration"), ["manager"], SPAN_START, SPAN_END)
 
 
 def rolling_7day_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.rolling_entries(entries(spark, data_dir), SPAN_FIRST_DAY, SPAN_LAST_DAY, 7)
+    return T.rolling_entries(entries(spark, data_dir, "ts"), SPAN_FIRST_DAY, SPAN_LAST_DAY, 7)
 
 
 # ---- reports -----------------------------------------------------------------------------
 
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.basic_stats(entries(spark, data_dir))
+    return R.basic_stats(entries(spark, data_dir, "ai_tool", "purpose", "duration"))
 
 
 def dashboard_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dashboard(entries(spark, data_dir))
+    return R.dashboard(entries(spark, data_dir, "purpose", "ai_tool", "manager", "duration", "ts"))
 
 
 def dashboard_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dashboard(entries(spark, data_dir), "manager", all_panels=False,
+    return R.dashboard(entries(spark, data_dir, "purpose", "ai_tool", "manager", "duration", "ts"), "manager", all_panels=False,
                        start=SPAN_START, end=SPAN_END)
 
 
 def dashboard_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dashboard(entries(spark, data_dir), "name", all_panels=False,
+    return R.dashboard(entries(spark, data_dir, "name", "purpose", "ai_tool", "duration", "ts"), "name", all_panels=False,
                        start=SPAN_START, end=SPAN_END)
 
 
 def digest_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.digest_history(entries(spark, data_dir))
+    return R.digest_history(entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration"))
 
 
 def digest_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.digest_by(entries(spark, data_dir), "manager", DIGEST_AS_OF)
+    return R.digest_by(entries(spark, data_dir, "ts", "manager", "ai_tool", "purpose", "duration"), "manager", DIGEST_AS_OF)
 
 
 # ---- activity and adoption ---------------------------------------------------------------
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.weekly_active_users(entries(spark, data_dir))
+    return A.weekly_active_users(entries(spark, data_dir, "ts", "name"))
 
 
 def new_users_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.new_users_per_week(entries(spark, data_dir))
+    return A.new_users_per_week(entries(spark, data_dir, "ts", "name"))
 
 
 def tool_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.tool_share_by_week(entries(spark, data_dir))
+    return A.tool_share_by_week(entries(spark, data_dir, "ts", "ai_tool"))
 
 
 def monthly_tool_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.monthly_tool_trend(entries(spark, data_dir))
+    return A.monthly_tool_trend(entries(spark, data_dir, "ts", "ai_tool", "name", "duration"))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_activity_summary(entries(spark, data_dir))
+    return A.user_activity_summary(entries(spark, data_dir, "name", "duration", "ts", "ai_tool"))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_users(entries(spark, data_dir), 10)
+    return A.top_users(entries(spark, data_dir, "name"), 10)
 
 
 def top_tools_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_tools_per_manager(entries(spark, data_dir), 3)
+    return A.top_tools_per_manager(entries(spark, data_dir, "manager", "ai_tool"), 3)
 
 
 def user_tool_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_tool_mix(entries(spark, data_dir))
+    return A.user_tool_mix(entries(spark, data_dir, "name", "ai_tool"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.weekday_hour_profile(entries(spark, data_dir))
+    return A.weekday_hour_profile(entries(spark, data_dir, "ts", "duration"))
 
 
 def user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.user_streaks(entries(spark, data_dir))
+    return A.user_streaks(entries(spark, data_dir, "name", "ts"))
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.inactive_users(entries(spark, data_dir), DIGEST_AS_OF, 7)
+    return A.inactive_users(entries(spark, data_dir, "name", "ts"), DIGEST_AS_OF, 7)
 
 
 def approx_distinct_users_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_distinct_users_per_tool(entries(spark, data_dir))
+    return A.approx_distinct_users_per_tool(entries(spark, data_dir, "ai_tool", "name"))
 
 
 def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_weekly_active_users(entries(spark, data_dir))
+    return A.approx_weekly_active_users(entries(spark, data_dir, "ts", "name"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_duration_quantiles(entries(spark, data_dir))
+    return A.approx_duration_quantiles(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.approx_top_users(entries(spark, data_dir), 10)
+    return U.approx_top_users(entries(spark, data_dir, "name"), 10)
 
 
 # ---- audits and filters ------------------------------------------------------------------
@@ -237,32 +244,32 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identical_content_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.identical_content_entries(entries(spark, data_dir))
+    return U.identical_content_entries(entries(spark, data_dir, "name", "manager", "ai_tool", "purpose", "duration", "result_outcome", "notes"))
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.name_variants(entries(spark, data_dir))
+    return U.name_variants(entries(spark, data_dir, "name"))
 
 
 def legacy_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.legacy_code_distribution(entries(spark, data_dir))
+    return U.legacy_code_distribution(entries(spark, data_dir, "task_complexity", "workflow_impact"))
 
 
 def last_n_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.entry_view(R.last_n_days(entries(spark, data_dir), DIGEST_AS_OF, 7))
+    return C.entry_view(R.last_n_days(entries(spark, data_dir, *_E9), DIGEST_AS_OF, 7))
 
 
 def filter_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.entry_view(Fl.filter_user(entries(spark, data_dir), EXAMPLE_USER))
+    return C.entry_view(Fl.filter_user(entries(spark, data_dir, *_E9), EXAMPLE_USER))
 
 
 def filter_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.entry_view(Fl.filter_manager(entries(spark, data_dir), EXAMPLE_MANAGER))
+    return C.entry_view(Fl.filter_manager(entries(spark, data_dir, *_E9), EXAMPLE_MANAGER))
 
 
 def lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.entry_view(Fl.lookup_entries(
-        entries(spark, data_dir), read_table(spark, data_dir, "edit_requests"),
+        entries(spark, data_dir, *_E9), read_table(spark, data_dir, "edit_requests"),
         read_table(spark, data_dir, "delete_requests"),
         read_table(spark, data_dir, "duplicate_requests")))
 
@@ -297,7 +304,7 @@ def unify_log_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log into accepted entries and a quarantine with the first failing rule."""
-    checked = X.with_validation(C.entry_view(entries(spark, data_dir)))
+    checked = X.with_validation(C.entry_view(entries(spark, data_dir, *_E9)))
     run = new_run_dir(spark, "validate_entries")
     io.write_snapshot(checked.where("is_valid").select(*ENTRY_COLUMNS),
                       os.path.join(run, "valid"))
@@ -320,7 +327,7 @@ def append_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     Appends go to the run's log segment keyed by ``entry_id``, so running the job again
     appends nothing twice. Returns the log after the append.
     """
-    base = C.entry_view(entries(spark, data_dir))
+    base = C.entry_view(entries(spark, data_dir, *_E9))
     stamped = X.stamp_submissions(read_table(spark, data_dir, "submissions"))
     run = new_run_dir(spark, "append_submissions")
     appended = os.path.join(run, "appended")
@@ -341,14 +348,14 @@ def _requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.edit_outcomes(C.entry_view(entries(spark, data_dir)),
+    return X.edit_outcomes(C.entry_view(entries(spark, data_dir, *_E9)),
                            _requests(spark, data_dir, "edit_requests")
                            ).select("req_id", "entry_id", "status", "error")
 
 
 def update_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the edit requests; the new log goes to a new folder, rejected requests beside it."""
-    log, outcomes = X.update_entries(C.entry_view(entries(spark, data_dir)),
+    log, outcomes = X.update_entries(C.entry_view(entries(spark, data_dir, *_E9)),
                                      _requests(spark, data_dir, "edit_requests"))
     run = new_run_dir(spark, "update_entries")
     io.write_snapshot(outcomes.where(~F.col("status").isin("applied", "superseded")),
@@ -358,13 +365,13 @@ def update_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.delete_outcomes(C.entry_view(entries(spark, data_dir)),
+    return X.delete_outcomes(C.entry_view(entries(spark, data_dir, *_E9)),
                              _requests(spark, data_dir, "delete_requests"))
 
 
 def delete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete requests; the new log goes to a new folder, rejections beside it."""
-    log, outcomes = X.delete_entries(C.entry_view(entries(spark, data_dir)),
+    log, outcomes = X.delete_entries(C.entry_view(entries(spark, data_dir, *_E9)),
                                      _requests(spark, data_dir, "delete_requests"))
     run = new_run_dir(spark, "delete_entries")
     io.write_snapshot(outcomes.where(F.col("status") != "deleted"),
@@ -383,22 +390,22 @@ def _choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_to_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.conform_to_choices(
-        entries(spark, data_dir).select("entry_id", "manager", "ai_tool", "purpose"),
+        entries(spark, data_dir, "manager", "ai_tool", "purpose"),
         _choices(spark, data_dir))
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.vocabulary_drift(entries(spark, data_dir), _choices(spark, data_dir))
+    return X.vocabulary_drift(entries(spark, data_dir, "manager", "ai_tool", "purpose"), _choices(spark, data_dir))
 
 
 def can_modify(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.can_modify(entries(spark, data_dir), _requests(spark, data_dir, "edit_requests"),
+    return X.can_modify(entries(spark, data_dir, *_E9), _requests(spark, data_dir, "edit_requests"),
                         _requests(spark, data_dir, "delete_requests"))
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the valid duplicates and append them to the run's log segment."""
-    outcomes = X.duplicate_entries(C.entry_view(entries(spark, data_dir)),
+    outcomes = X.duplicate_entries(C.entry_view(entries(spark, data_dir, *_E9)),
                                    _requests(spark, data_dir, "duplicate_requests"),
                                    _choices(spark, data_dir))
     run = new_run_dir(spark, "duplicate_entries")
@@ -409,7 +416,7 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    before = C.entry_view(entries(spark, data_dir))
+    before = C.entry_view(entries(spark, data_dir, *_E9))
     reqs = {n: _requests(spark, data_dir, n) for n in
             ("submissions", "edit_requests", "delete_requests", "duplicate_requests")}
     # The entries the requests name, written once to the checkpoint folder: every outcome
@@ -438,30 +445,30 @@ def change_batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the batch's new snapshot against the log before it."""
     run = run_change_batch(spark, data_dir)
     after = _read_back(spark, os.path.join(run, "log"), ENTRY_COLUMNS)
-    return X.snapshot_diff(C.entry_view(entries(spark, data_dir)), after)
+    return X.snapshot_diff(C.entry_view(entries(spark, data_dir, *_E9)), after)
 
 
 def sequential_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.sequential_edits(C.entry_view(entries(spark, data_dir)),
+    return X.sequential_edits(C.entry_view(entries(spark, data_dir, *_E9)),
                               _requests(spark, data_dir, "edit_requests"))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the entries as CSV with a header and read them back with the entry schema."""
     out = os.path.join(new_run_dir(spark, "csv_round_trip"), "csv")
-    io.write_csv(C.entry_view(entries(spark, data_dir)), out)
+    io.write_csv(C.entry_view(entries(spark, data_dir, *_E9)), out)
     return io.read_csv(spark, out, ENTRY9)
 
 
 def month_partitioned_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "month_partitioned_snapshot"), "entries")
-    io.write_month_partitioned(C.entry_view(entries(spark, data_dir)), out)
+    io.write_month_partitioned(C.entry_view(entries(spark, data_dir, *_E9)), out)
     return _read_back(spark, out, [*ENTRY_COLUMNS, "month"])
 
 
 def user_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "user_export"), "by_user")
-    io.export_per_value(C.entry_view(entries(spark, data_dir)), "name", out)
+    io.export_per_value(C.entry_view(entries(spark, data_dir, *_E9)), "name", out)
     return io.read_export(spark, out, ENTRY9).select("export_name", *ENTRY_COLUMNS)
 
 
@@ -479,7 +486,7 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str, url: str | None = None,
     if url is None:
         url = f"jdbc:derby:memory:usagelens_{uuid.uuid4().hex};create=true"
         props = {"driver": EMBEDDED_JDBC_DRIVER}
-    jdbc.write_table(C.entry_view(entries(spark, data_dir)), url, table, props)
+    jdbc.write_table(C.entry_view(entries(spark, data_dir, *_E9)), url, table, props)
     back = jdbc.read_table_ranges(spark, url, table, "entry_id", num_partitions, props)
     return jdbc.conform_types(back, ENTRY9)
 
@@ -487,7 +494,7 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str, url: str | None = None,
 def weekly_digest(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF) -> DataFrame:
     """The Monday digest; the table for the run's ``as_of`` is written, then returned."""
     out = os.path.join(new_run_dir(spark, "weekly_digest"), "digest")
-    io.write_snapshot(R.weekly_digest(entries(spark, data_dir), as_of)
+    io.write_snapshot(R.weekly_digest(entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration"), as_of)
                       .withColumn("as_of", F.lit(as_of)), out, ["as_of"])
     return _read_back(spark, out, ["panel", "key", "value"])
 
@@ -532,12 +539,12 @@ def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- models ------------------------------------------------------------------------------
 
 def purpose_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.purpose_classifier(entries(spark, data_dir))
+    return Mo.purpose_classifier(entries(spark, data_dir, "purpose", "result_outcome", "notes", "ai_tool", "manager"))
 
 
 def weekly_entries_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.weekly_entries_forecast(entries(spark, data_dir), SPAN_START, SPAN_END)
+    return Mo.weekly_entries_forecast(entries(spark, data_dir, "ts", "ai_tool"), SPAN_START, SPAN_END)
 
 
 def user_tool_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.user_tool_clusters(entries(spark, data_dir), _choices(spark, data_dir))
+    return Mo.user_tool_clusters(entries(spark, data_dir, "name", "ai_tool", "purpose"), _choices(spark, data_dir))

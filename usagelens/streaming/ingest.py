@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelens.operators.changes import stamp_submissions, with_validation
-from usagelens.operators.clean import clean_entries
+from usagelens.operators.clean import decode_entries, dedupe_deliveries
 from usagelens.plans.reports import digest_window_end
-from usagelens.schema import ENTRY_COLUMNS, SUBMISSIONS, USAGE_LOG
+from usagelens.schema import ENTRIES, ENTRY_COLUMNS, SUBMISSIONS, USAGE_LOG
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema, file_pattern: str | None = None,
@@ -50,6 +50,11 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def clean_stream(log: DataFrame) -> DataFrame:
+    """Arriving log rows as entries; state keyed by ``entry_id`` drops later copies."""
+    return decode_entries(dedupe_deliveries(log).select(*[f.name for f in ENTRIES.fields]))
+
+
 def _valid_part():
     """The ``is_valid`` partition test; partition values may be read back as text."""
     return F.col("is_valid").cast("string") == F.lit("true")
@@ -63,7 +68,7 @@ def clean_entries_stream(log: DataFrame, table: str, checkpoint: str) -> Streami
     The table is partitioned by ``is_valid``: the ``is_valid=false`` part, with ``error``, is
     the quarantine of entries that fail the form rules. Read it with ``read_clean_table``.
     """
-    entries = with_validation(clean_entries(log).select(*ENTRY_COLUMNS))
+    entries = with_validation(clean_stream(log).select(*ENTRY_COLUMNS))
     return _run(entries.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", checkpoint).partitionBy("is_valid")
                 .trigger(availableNow=True).start(table))
@@ -133,7 +138,7 @@ def digest_cube_stream(log: DataFrame, out_dir: str, checkpoint: str,
 
     The cube is small (windows x tools x purposes) and every digest panel derives from it.
     """
-    entries = clean_entries(log).where(F.col("ts").isNotNull())
+    entries = clean_stream(log).where(F.col("ts").isNotNull())
     cube = (entries.groupBy(digest_window_end("ts", hour).cast("timestamp_ntz")
                             .alias("window_end"), "ai_tool", "purpose")
             .agg(F.count(F.lit(1)).alias("_rows"), F.count("duration").alias("_n"),
@@ -178,7 +183,7 @@ _TOOL_DAY_SCHEMA = "day date, ai_tool string, n_entries bigint, total_duration b
 
 def tool_day_totals_stream(log: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Running entries and minutes per (day, tool); late rows update their old day."""
-    entries = clean_entries(log).where(F.col("ts").isNotNull() & F.col("ai_tool").isNotNull())
+    entries = clean_stream(log).where(F.col("ts").isNotNull() & F.col("ai_tool").isNotNull())
     totals = (entries.groupBy(F.to_date("ts").alias("day"), "ai_tool")
               .agg(F.count(F.lit(1)).alias("n_entries"),
                    F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint")
