@@ -47,7 +47,9 @@ def clean_entries(log: DataFrame, columns: list[str] | None = None) -> DataFrame
     """
     names = [f.name for f in ENTRIES.fields]
     keep = names if columns is None else ["entry_id", *[c for c in names[1:] if c in columns]]
-    return decode_entries(log.select(*keep).distinct())
+    # Parsing before the distinct evaluates each expression once per stored row; a filter on
+    # the parsed time pushed below the distinct then reuses the parsed value.
+    return decode_entries(log.select(*keep)).distinct()
 
 
 def decode_entries(rows: DataFrame) -> DataFrame:
