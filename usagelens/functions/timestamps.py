@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted stored forms: a bare date, or date and time with a space or 'T', an optional
-# fraction of up to six digits and an optional trailing 'Z' or +HH:mm / -HH:mm offset.
+# fraction of up to six digits and an optional trailing 'Z' or +HH:mm / -HH:mm offset (after
+# a time only). Group 1 is the text without the offset.
 TS_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2}(?:$|[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
+    r"(?=(?:Z|[+-]\d{2}:\d{2})?$)))"
 )
-_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,12 +28,12 @@ def parse_ts(c: Column | str) -> Column:
     """Stored timestamp text to ``TIMESTAMP_NTZ``, row by row.
 
     Text outside the accepted forms, or naming an impossible date or time, gives NULL. An
-    offset is dropped, keeping the wall-clock time. The regular expression gates the lenient
-    cast, which alone would also take forms such as ``2025-7-7`` or ``10:00``.
+    offset is dropped, keeping the wall-clock time. One regular expression both checks the
+    form and cuts the offset; it gates the lenient cast, which alone would also take forms
+    such as ``2025-7-7`` or ``10:00``.
     """
-    c = _col(c)
-    core = F.regexp_replace(c, _OFFSET, "")
-    return F.when(c.rlike(TS_PATTERN), core.try_cast("timestamp_ntz"))
+    core = F.regexp_extract(_col(c), TS_PATTERN, 1)
+    return F.nullif(core, F.lit("")).try_cast("timestamp_ntz")
 
 
 def ntz_literal(value: str | _dt.datetime) -> Column:
