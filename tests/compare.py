@@ -41,4 +41,5 @@ def diff(expected, actual, limit: int = 5) -> str:
     e, a = as_multiset(expected), as_multiset(actual)
     missing = list((e - a).elements())[:limit]
     extra = list((a - e).elements())[:limit]
-    return f"missing {len(list((e - a).elements()))}: {missing}\nextra {len(list((a - e).elements()))}: {extra}"
+    n_missing, n_extra = sum((e - a).values()), sum((a - e).values())
+    return f"missing {n_missing}: {missing}\nextra {n_extra}: {extra}"

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import as_multiset
-from usagelens.operators import clean as C
 from usagelens.plans import jobs
 from usagelens.plans import reports as R
 from usagelens.schema import ENTRY9, ENTRY_COLUMNS, USAGE_LOG

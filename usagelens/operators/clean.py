@@ -160,5 +160,6 @@ def data_quality_report(log: DataFrame) -> DataFrame:
 
 __all__ = [
     "LEGACY_COLUMNS", "clean_entries", "conform_legacy_entries", "data_quality_report",
-    "decode_entries", "dedupe_deliveries", "display_dates", "entry_view", "parse_timestamps", "unify_generations",
+    "decode_entries", "dedupe_deliveries", "display_dates", "entry_view", "parse_timestamps",
+    "unify_generations",
 ]

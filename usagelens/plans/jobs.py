@@ -27,7 +27,7 @@ from usagelens.operators import metrics as M
 from usagelens.operators import models as Mo
 from usagelens.operators import trends as T
 from usagelens.plans import reports as R
-from usagelens.schema import ENTRIES, ENTRY9, ENTRY_COLUMNS
+from usagelens.schema import EDITABLE_COLUMNS, ENTRIES, ENTRY9, ENTRY_COLUMNS
 from usagelens.session import new_run_dir
 from usagelens.sources import files as io
 from usagelens.sources import jdbc
@@ -109,7 +109,8 @@ def purpose_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median duration by manager and tool, in long form."""
-    return (M.pivot_table(entries(spark, data_dir, "manager", "ai_tool", "duration"), "manager", "ai_tool", "duration", "median")
+    e = entries(spark, data_dir, "manager", "ai_tool", "duration")
+    return (M.pivot_table(e, "manager", "ai_tool", "duration", "median")
             .select("manager", "ai_tool", "value"))
 
 
@@ -140,7 +141,8 @@ def daily_counts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_avg_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.weekly_avg_duration(entries(spark, data_dir, "manager", "ts", "duration"), ["manager"], SPAN_START, SPAN_END)
+    e = entries(spark, data_dir, "manager", "ts", "duration")
+    return T.weekly_avg_duration(e, ["manager"], SPAN_START, SPAN_END)
 
 
 def rolling_7day_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +160,14 @@ def dashboard_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dashboard(entries(spark, data_dir, "purpose", "ai_tool", "manager", "duration", "ts"), "manager", all_panels=False,
+    e = entries(spark, data_dir, "purpose", "ai_tool", "manager", "duration", "ts")
+    return R.dashboard(e, "manager", all_panels=False,
                        start=SPAN_START, end=SPAN_END)
 
 
 def dashboard_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dashboard(entries(spark, data_dir, "name", "purpose", "ai_tool", "duration", "ts"), "name", all_panels=False,
+    e = entries(spark, data_dir, "name", "purpose", "ai_tool", "duration", "ts")
+    return R.dashboard(e, "name", all_panels=False,
                        start=SPAN_START, end=SPAN_END)
 
 
@@ -172,7 +176,8 @@ def digest_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.digest_by(entries(spark, data_dir, "ts", "manager", "ai_tool", "purpose", "duration"), "manager", DIGEST_AS_OF)
+    e = entries(spark, data_dir, "ts", "manager", "ai_tool", "purpose", "duration")
+    return R.digest_by(e, "manager", DIGEST_AS_OF)
 
 
 # ---- activity and adoption ---------------------------------------------------------------
@@ -244,7 +249,7 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identical_content_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.identical_content_entries(entries(spark, data_dir, "name", "manager", "ai_tool", "purpose", "duration", "result_outcome", "notes"))
+    return U.identical_content_entries(entries(spark, data_dir, *EDITABLE_COLUMNS))
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +257,8 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.legacy_code_distribution(entries(spark, data_dir, "task_complexity", "workflow_impact"))
+    e = entries(spark, data_dir, "task_complexity", "workflow_impact")
+    return U.legacy_code_distribution(e)
 
 
 def last_n_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +401,8 @@ def conform_to_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.vocabulary_drift(entries(spark, data_dir, "manager", "ai_tool", "purpose"), _choices(spark, data_dir))
+    e = entries(spark, data_dir, "manager", "ai_tool", "purpose")
+    return X.vocabulary_drift(e, _choices(spark, data_dir))
 
 
 def can_modify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +501,8 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str, url: str | None = None,
 def weekly_digest(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF) -> DataFrame:
     """The Monday digest; the table for the run's ``as_of`` is written, then returned."""
     out = os.path.join(new_run_dir(spark, "weekly_digest"), "digest")
-    io.write_snapshot(R.weekly_digest(entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration"), as_of)
+    e = entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration")
+    io.write_snapshot(R.weekly_digest(e, as_of)
                       .withColumn("as_of", F.lit(as_of)), out, ["as_of"])
     return _read_back(spark, out, ["panel", "key", "value"])
 
@@ -539,12 +547,15 @@ def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- models ------------------------------------------------------------------------------
 
 def purpose_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.purpose_classifier(entries(spark, data_dir, "purpose", "result_outcome", "notes", "ai_tool", "manager"))
+    e = entries(spark, data_dir, "purpose", "result_outcome", "notes", "ai_tool", "manager")
+    return Mo.purpose_classifier(e)
 
 
 def weekly_entries_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.weekly_entries_forecast(entries(spark, data_dir, "ts", "ai_tool"), SPAN_START, SPAN_END)
+    e = entries(spark, data_dir, "ts", "ai_tool")
+    return Mo.weekly_entries_forecast(e, SPAN_START, SPAN_END)
 
 
 def user_tool_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.user_tool_clusters(entries(spark, data_dir, "name", "ai_tool", "purpose"), _choices(spark, data_dir))
+    e = entries(spark, data_dir, "name", "ai_tool", "purpose")
+    return Mo.user_tool_clusters(e, _choices(spark, data_dir))
