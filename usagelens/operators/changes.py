@@ -68,6 +68,18 @@ def stamp_submissions(submissions: DataFrame) -> DataFrame:
         "entry_id", *EDITABLE_COLUMNS, F.col("submitted_at").alias("ts")))
 
 
+def stamp_entries(candidates: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Turn flattened form values into entries stamped with the time of submission.
+
+    ``as_of`` is a wall-clock time (text); without it, the current local time of the query.
+    Text is kept exactly as typed, not trimmed.
+    """
+    from usagelens.functions import ntz_literal
+
+    stamp = ntz_literal(as_of) if as_of is not None else F.localtimestamp()
+    return candidates.select(*ENTRY_COLUMNS[:-1], stamp.alias("ts"))
+
+
 def append_submissions(entries: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The log with the accepted submissions appended, and the rejected submissions.
 
