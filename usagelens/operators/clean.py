@@ -44,12 +44,14 @@ def clean_entries(log: DataFrame, columns: list[str] | None = None) -> DataFrame
     one row per ``entry_id``. Unlike keeping the first row per id, it is deterministic:
     filters and semi joins of later steps (a user, a manager, a time range, the ids some
     requests name) are pushed below the shuffle, and only the columns a job uses are read.
+    The rows are hash-partitioned by ``entry_id`` alone, which the distinct accepts as is and
+    which later joins on the id reuse instead of shuffling the log again. The id is
+    near-unique, so the partitions are even; a map-side pre-aggregation would remove only
+    the few copies.
     """
     names = [f.name for f in ENTRIES.fields]
     keep = names if columns is None else ["entry_id", *[c for c in names[1:] if c in columns]]
-    # Parsing before the distinct evaluates each expression once per stored row; a filter on
-    # the parsed time pushed below the distinct then reuses the parsed value.
-    return decode_entries(log.select(*keep)).distinct()
+    return decode_entries(log.select(*keep)).repartition("entry_id").distinct()
 
 
 def decode_entries(rows: DataFrame) -> DataFrame:

@@ -426,10 +426,12 @@ def _batch(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     before = C.entry_view(entries(spark, data_dir, *_E9))
     reqs = {n: _requests(spark, data_dir, n) for n in
             ("submissions", "edit_requests", "delete_requests", "duplicate_requests")}
-    # The entries the requests name, written once to the checkpoint folder: every outcome
-    # is computed from this small table instead of another pass over the log.
-    named = X.named_entries(before, reqs["edit_requests"], reqs["delete_requests"],
-                            reqs["duplicate_requests"]).checkpoint(eager=True)
+    # The entries the requests name, written once to the work area: every outcome is
+    # computed from this small table instead of another pass over the log.
+    named_path = os.path.join(new_run_dir(spark, "apply_change_batch"), "named_entries")
+    io.write_snapshot(X.named_entries(before, reqs["edit_requests"], reqs["delete_requests"],
+                                      reqs["duplicate_requests"]), named_path)
+    named = _read_back(spark, named_path)
     return X.apply_change_batch(before, reqs["submissions"], reqs["edit_requests"],
                                 reqs["delete_requests"], reqs["duplicate_requests"],
                                 _choices(spark, data_dir), named=named)
