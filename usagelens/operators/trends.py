@@ -4,6 +4,9 @@ A calendar runs from a scope's first to its last day (or week) with data. It is
 the aggregate, never from raw rows: after grouping by scope and day, each scope's days are
 gathered into one map (at most one element per calendar day, however many rows the scope
 has), and the full sequence of days is generated from it and exploded. No join is needed.
+A lookup scans the scope's map, so its cost grows with the scope's span in days (bounded by
+the calendar, not by the data); generated code keeps it cheaper here than an interpreted
+merge of sorted arrays.
 """
 
 from __future__ import annotations
@@ -81,8 +84,9 @@ def rolling_entries(entries: DataFrame, first_day: str, last_day: str,
                     days: int = 7) -> DataFrame:
     """For each date of ``[first_day, last_day]``, entries in the trailing ``days`` days.
 
-    Counts per day are aggregated first; the trailing sum is a range window over the small
-    daily series, whose single partition holds one row per day.
+    Counts per day are aggregated first. Each calendar day is paired with its ``days``
+    source dates (an equi-join on the date against the daily counts), so no step gathers
+    the series in one task.
     """
     lo = F.date_sub(F.lit(first_day).cast("date"), days - 1)
     hi = F.lit(last_day).cast("date")
