@@ -28,10 +28,10 @@ from usagelens.operators import models as Mo
 from usagelens.operators import trends as T
 from usagelens.plans import reports as R
 from usagelens.schema import EDITABLE_COLUMNS, ENTRIES, ENTRY9, ENTRY_COLUMNS
-from usagelens.session import new_run_dir
+from usagelens.session import new_run_dir, stable_dir
 from usagelens.sources import files as io
 from usagelens.sources import jdbc
-from usagelens.sources.tables import read_table, read_usage_log
+from usagelens.sources.tables import read_table, read_usage_log, table_path
 from usagelens.streaming import ingest as S
 
 DIGEST_AS_OF = "2025-12-29 08:00:00"
@@ -51,6 +51,10 @@ def entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return C.clean_entries(read_usage_log(spark, data_dir), list(columns) or None)
 
 
+def _paths(data_dir: str, *tables: str) -> list[str]:
+    return [table_path(data_dir, t) for t in tables]
+
+
 # Columns of the application view of an entry, for jobs that return whole entries.
 _E9 = tuple(ENTRY_COLUMNS)
 
@@ -330,16 +334,17 @@ def submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and stamp the submissions, append the accepted ones, quarantine the rest.
 
-    Appends go to the run's log segment keyed by ``entry_id``, so running the job again
-    appends nothing twice. Returns the log after the append.
+    Accepted entries are appended to the log segment this job keeps for the data folder,
+    keyed by ``entry_id``, so running the job again appends nothing twice. Returns the log
+    after the append.
     """
     base = C.entry_view(entries(spark, data_dir, *_E9))
     stamped = X.stamp_submissions(read_table(spark, data_dir, "submissions"))
-    run = new_run_dir(spark, "append_submissions")
-    appended = os.path.join(run, "appended")
+    home = stable_dir(spark, "append_submissions", *_paths(data_dir, "usage_log", "submissions"))
+    appended = os.path.join(home, "appended")
     io.append_entries(spark, appended, stamped.where("is_valid").select(*ENTRY_COLUMNS))
     io.write_snapshot(stamped.where(~F.col("is_valid")).select(*ENTRY_COLUMNS, "error"),
-                      os.path.join(run, "rejected"))
+                      os.path.join(new_run_dir(spark, "append_submissions"), "rejected"))
     return base.unionByName(_read_or_empty(spark, appended, ENTRY9))
 
 
@@ -411,14 +416,18 @@ def can_modify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the valid duplicates and append them to the run's log segment."""
+    """Create the valid duplicates and append them to the log segment kept for the data
+    folder (a rerun appends nothing twice)."""
     outcomes = X.duplicate_entries(C.entry_view(entries(spark, data_dir, *_E9)),
                                    _requests(spark, data_dir, "duplicate_requests"),
                                    _choices(spark, data_dir))
     run = new_run_dir(spark, "duplicate_entries")
     io.write_snapshot(outcomes, os.path.join(run, "outcomes"))
     done = _read_back(spark, os.path.join(run, "outcomes"))
-    io.append_entries(spark, os.path.join(run, "appended"), X.created_duplicates(done))
+    home = stable_dir(spark, "duplicate_entries",
+                      *_paths(data_dir, "usage_log", "duplicate_requests", "app_settings"))
+    segment = os.path.join(home, "appended")
+    io.append_entries(spark, segment, X.created_duplicates(done))
     return done
 
 
@@ -516,34 +525,38 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the log as a stream, keep the weekly digest cube current, return the digests."""
-    run = new_run_dir(spark, "digest_stream")
-    S.digest_cube_stream(_log_stream(spark, data_dir), os.path.join(run, "cube"),
-                         os.path.join(run, "checkpoint"))
-    return S.digest_from_cube(S.latest_snapshot(spark, os.path.join(run, "cube"),
+    """Read the log as a stream, keep the weekly digest cube current, return the digests.
+
+    Checkpoint and cube live in a folder kept for the data folder, so a rerun resumes where
+    the last run stopped and processes only new files.
+    """
+    home = stable_dir(spark, "digest_stream", *_paths(data_dir, "usage_log"))
+    S.digest_cube_stream(_log_stream(spark, data_dir), os.path.join(home, "cube"),
+                         os.path.join(home, "checkpoint"))
+    return S.digest_from_cube(S.latest_snapshot(spark, os.path.join(home, "cube"),
                                                 S._CUBE_SCHEMA))
 
 
 def stream_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_clean_entries")
-    S.clean_entries_stream(_log_stream(spark, data_dir), os.path.join(run, "entries"),
-                           os.path.join(run, "checkpoint"))
-    return S.read_clean_table(spark, os.path.join(run, "entries"))
+    home = stable_dir(spark, "stream_clean_entries", *_paths(data_dir, "usage_log"))
+    S.clean_entries_stream(_log_stream(spark, data_dir), os.path.join(home, "entries"),
+                           os.path.join(home, "checkpoint"))
+    return S.read_clean_table(spark, os.path.join(home, "entries"))
 
 
 def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_submission_intake")
+    home = stable_dir(spark, "stream_submission_intake", *_paths(data_dir, "submissions"))
     S.submission_intake_stream(
         S.read_stream(spark, data_dir, S.SUBMISSIONS, "submissions.parquet"),
-        os.path.join(run, "intake"), os.path.join(run, "checkpoint"))
-    return S.read_accepted(spark, os.path.join(run, "intake"))
+        os.path.join(home, "intake"), os.path.join(home, "checkpoint"))
+    return S.read_accepted(spark, os.path.join(home, "intake"))
 
 
 def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_tool_day_totals")
-    S.tool_day_totals_stream(_log_stream(spark, data_dir), os.path.join(run, "totals"),
-                             os.path.join(run, "checkpoint"))
-    return S.latest_snapshot(spark, os.path.join(run, "totals"), S._TOOL_DAY_SCHEMA)
+    home = stable_dir(spark, "stream_tool_day_totals", *_paths(data_dir, "usage_log"))
+    S.tool_day_totals_stream(_log_stream(spark, data_dir), os.path.join(home, "totals"),
+                             os.path.join(home, "checkpoint"))
+    return S.latest_snapshot(spark, os.path.join(home, "totals"), S._TOOL_DAY_SCHEMA)
 
 
 # ---- models ------------------------------------------------------------------------------

@@ -7,6 +7,7 @@ on a cluster; each run writes into a fresh sub-folder so no earlier output is ev
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -56,3 +57,31 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` in the work area."""
     return os.path.join(work_root(spark), "usagelens", job, uuid.uuid4().hex)
+
+
+def input_identity(spark: SparkSession, *paths: str) -> str:
+    """Path, size and modification time of each input, as one string.
+
+    Replacing an input under the same name changes it, so state kept for the old input is
+    not reused for the new one.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        st = fs.getFileStatus(hp) if fs.exists(hp) else None
+        parts.append(f"{fs.makeQualified(hp).toString()}|"
+                     f"{st.getLen() if st else -1}|{st.getModificationTime() if st else -1}")
+    return "\n".join(parts)
+
+
+def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder a job keeps across runs over the same input files.
+
+    Appending jobs and streams use it: a rerun finds the log segment or checkpoint an
+    earlier run left and continues from it, rather than starting over.
+    """
+    digest = hashlib.sha256(input_identity(spark, *inputs).encode()).hexdigest()
+    return os.path.join(work_root(spark), "usagelens", job, digest[:20])
