@@ -447,10 +447,20 @@ def _batch(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def run_change_batch(spark: SparkSession, data_dir: str) -> str:
-    """Write the new snapshot and every outcome table of one batch into a fresh folder."""
+    """Write the new snapshot and every outcome table of one batch into a fresh folder.
+
+    The writes are independent Spark jobs, submitted together so that the small outcome
+    tables use the cores the snapshot's write leaves free.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     run = new_run_dir(spark, "apply_change_batch")
-    for name, df in _batch(spark, data_dir).items():
-        io.write_snapshot(df, os.path.join(run, name))
+    parts = _batch(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        done = [pool.submit(io.write_snapshot, df, os.path.join(run, name))
+                for name, df in parts.items()]
+        for f in done:
+            f.result()
     return run
 
 
