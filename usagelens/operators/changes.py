@@ -179,7 +179,11 @@ def sequential_edits(entries: DataFrame, edit_requests: DataFrame) -> DataFrame:
         "entry_id", F.struct("seq", "req_id", "actor", *EDITABLE_COLUMNS).alias("r"))
     per_entry = reqs.groupBy("entry_id").agg(F.array_sort(F.collect_list("r")).alias("_reqs"))
     base = entries.select(*ENTRY_COLUMNS)
-    touched = base.join(per_entry, "entry_id", "inner")
+    # The semi join narrows the log to the edited entries before anything else, which the
+    # optimizer can push below the log's de-duplication; the inner join then only meets
+    # those entries.
+    touched = (base.join(per_entry.select("entry_id"), "entry_id", "left_semi")
+               .join(per_entry, "entry_id", "inner"))
     init = F.struct(*[F.col(c).alias(c) for c in EDITABLE_COLUMNS])
 
     def step(acc: Column, r: Column) -> Column:
