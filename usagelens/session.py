@@ -77,11 +77,17 @@ def input_identity(spark: SparkSession, *paths: str) -> str:
     return "\n".join(parts)
 
 
+# Version of the layout of kept state (stream checkpoints, appended segments). Changing what a
+# stream keeps or writes changes this, so old state is never resumed by new code.
+STATE_VERSION = "2"
+
+
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """The folder a job keeps across runs over the same input files.
 
     Appending jobs and streams use it: a rerun finds the log segment or checkpoint an
     earlier run left and continues from it, rather than starting over.
     """
-    digest = hashlib.sha256(input_identity(spark, *inputs).encode()).hexdigest()
+    key = f"{STATE_VERSION}\n{input_identity(spark, *inputs)}"
+    digest = hashlib.sha256(key.encode()).hexdigest()
     return os.path.join(work_root(spark), "usagelens", job, digest[:20])
