@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from usagelens.functions import week_end
+from usagelens.functions.text import WHITE_SPACE as WS
 from usagelens.operators.models import _label
 from usagelens.plans import jobs
 
@@ -67,3 +68,48 @@ def test_forecast_and_segments_cover_every_tool_and_user(spark, sf001):
     users = jobs.entries(spark, sf001).where("name is not null").select("name").distinct()
     assert seg.count() == users.count()
     assert seg.select("segment").distinct().count() > 1
+
+
+def test_forecast_equals_a_least_squares_refit(spark, sf001):
+    import datetime as dt
+
+    import numpy as np
+
+    from usagelens.functions import week_end as wk
+
+    e = jobs.entries(spark, sf001, "ts", "ai_tool")
+    span = e.where(F.col("ts").isNotNull() & (F.col("ts") >= jobs.SPAN_START)
+                   & (F.col("ts") < jobs.SPAN_END) & F.col("ai_tool").isNotNull())
+    tool = span.groupBy("ai_tool").count().orderBy(F.desc("count"), "ai_tool").first().ai_tool
+    weeks = {r.w: r.n for r in span.where(F.col("ai_tool") == tool)
+             .groupBy(wk("ts").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    first, last = min(weeks), dt.date(2025, 12, 28)
+    grid = [first + dt.timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
+    y = np.array([weeks.get(d, 0) for d in grid], dtype=float)
+    t = np.arange(len(y), dtype=float)
+    cols = [np.ones_like(t), t] + [(t % 4 == k).astype(float) for k in range(1, 4)]
+    coef, *_ = np.linalg.lstsq(np.column_stack(cols), y, rcond=None)
+    tf = np.arange(len(y), len(y) + 4, dtype=float)
+    want = np.clip(np.column_stack([np.ones_like(tf), tf] + [(tf % 4 == k).astype(float)
+                                                             for k in range(1, 4)]) @ coef, 0, None)
+    got = [r.forecast_entries for r in jobs.weekly_entries_forecast(spark, sf001)
+           .where(F.col("ai_tool") == tool).orderBy("horizon").collect()]
+    assert np.allclose(got, want)
+
+
+def test_segment_features_are_plain_shares(spark, sf0001):
+    from usagelens.operators.models import user_mix_features
+
+    e = jobs.entries(spark, sf0001, "name", "ai_tool", "purpose")
+    feats = {r["name"]: r.asDict() for r in
+             user_mix_features(e, jobs.choice_lists(spark, sf0001)).collect()}
+    rows = e.where("name is not null").collect()
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r.name, []).append(r)
+    for name, mine in by_user.items():
+        n = len(mine)
+        hits = sum(1 for r in mine if r.ai_tool is not None
+                   and r.ai_tool.strip(WS).lower() == "quillmate")
+        assert feats[name]["n_entries"] == n
+        assert abs(feats[name]["tool=quillmate"] - hits / n) < 1e-12
