@@ -313,18 +313,17 @@ def unify_log_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the log into accepted entries and a quarantine with the first failing rule."""
+    """Split the log into accepted entries and a quarantine with the first failing rule.
+
+    One write, partitioned by ``is_valid``: ``is_valid=true`` holds the accepted entries,
+    ``is_valid=false`` the quarantine with its ``error``.
+    """
     checked = X.with_validation(C.entry_view(entries(spark, data_dir, *_E9)))
-    run = new_run_dir(spark, "validate_entries")
-    io.write_snapshot(checked.where("is_valid").select(*ENTRY_COLUMNS),
-                      os.path.join(run, "valid"))
-    io.write_snapshot(checked.where(~F.col("is_valid")).select(*ENTRY_COLUMNS, "error"),
-                      os.path.join(run, "quarantine"))
-    valid = _read_back(spark, os.path.join(run, "valid")).select(
-        "entry_id", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("error"))
-    bad = _read_back(spark, os.path.join(run, "quarantine")).select(
-        "entry_id", F.lit(False).alias("is_valid"), "error")
-    return valid.unionByName(bad)
+    out = os.path.join(new_run_dir(spark, "validate_entries"), "entries")
+    io.write_snapshot(checked.select(*ENTRY_COLUMNS, "error", "is_valid"), out, ["is_valid"])
+    back = _read_back(spark, out)
+    return back.select("entry_id", (F.col("is_valid").cast("string") == "true")
+                       .alias("is_valid"), "error")
 
 
 def submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,10 +367,9 @@ def update_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the edit requests; the new log goes to a new folder, rejected requests beside it."""
     log, outcomes = X.update_entries(C.entry_view(entries(spark, data_dir, *_E9)),
                                      _requests(spark, data_dir, "edit_requests"))
-    run = new_run_dir(spark, "update_entries")
-    io.write_snapshot(outcomes.where(~F.col("status").isin("applied", "superseded")),
-                      os.path.join(run, "rejected"))
-    io.write_snapshot(log, os.path.join(run, "log"))
+    run = _write_all(spark, "update_entries", {
+        "rejected": outcomes.where(~F.col("status").isin("applied", "superseded")),
+        "log": log})
     return _read_back(spark, os.path.join(run, "log"), ENTRY_COLUMNS)
 
 
@@ -384,13 +382,27 @@ def delete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete requests; the new log goes to a new folder, rejections beside it."""
     log, outcomes = X.delete_entries(C.entry_view(entries(spark, data_dir, *_E9)),
                                      _requests(spark, data_dir, "delete_requests"))
-    run = new_run_dir(spark, "delete_entries")
-    io.write_snapshot(outcomes.where(F.col("status") != "deleted"),
-                      os.path.join(run, "rejected"))
-    io.write_snapshot(log, os.path.join(run, "log"))
+    run = _write_all(spark, "delete_entries", {
+        "rejected": outcomes.where(F.col("status") != "deleted"), "log": log})
     return _read_back(spark, os.path.join(run, "log"), ENTRY_COLUMNS)
 
 
+def _write_all(spark: SparkSession, job: str, parts: dict[str, DataFrame]) -> str:
+    """Write each table into a fresh folder of ``job``; returns that folder.
+
+    The writes are independent Spark jobs, submitted together so that small tables use the
+    cores a large one leaves free.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    run = new_run_dir(spark, job)
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        for f in [pool.submit(io.write_snapshot, df, os.path.join(run, name))
+                  for name, df in parts.items()]:
+            f.result()
+    return run
+
+
 def choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.choice_lists(read_table(spark, data_dir, "app_settings"))
 
@@ -447,21 +459,8 @@ def _batch(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def run_change_batch(spark: SparkSession, data_dir: str) -> str:
-    """Write the new snapshot and every outcome table of one batch into a fresh folder.
-
-    The writes are independent Spark jobs, submitted together so that the small outcome
-    tables use the cores the snapshot's write leaves free.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    run = new_run_dir(spark, "apply_change_batch")
-    parts = _batch(spark, data_dir)
-    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-        done = [pool.submit(io.write_snapshot, df, os.path.join(run, name))
-                for name, df in parts.items()]
-        for f in done:
-            f.result()
-    return run
+    """Write the new snapshot and every outcome table of one batch into a fresh folder."""
+    return _write_all(spark, "apply_change_batch", _batch(spark, data_dir))
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
