@@ -28,7 +28,9 @@ def statement(name: str) -> str:
     body = (_DIR / f"{name}.sql").read_text().strip().rstrip(";")
     entries = (_DIR / "_entries.sql").read_text().strip().rstrip(";")
     prefix = f"WITH entries AS (\n{entries}\n)"
-    if body.upper().startswith("WITH "):
+    if body.upper().startswith("WITH RECURSIVE "):
+        body = f"WITH RECURSIVE entries AS (\n{entries}\n),\n{body[15:]}"
+    elif body.upper().startswith("WITH "):
         body = f"{prefix},\n{body[5:]}"
     else:
         body = f"{prefix}\n{body}"
