@@ -109,6 +109,8 @@ def test_statistics(entries):
     assert eff == {"T1": (20.0, 2), "T2": (10.0, 2), "T3": (None, 0)}
     mgr = {r.manager: (r.n_tasks, r.avg_duration) for r in M.manager_insights(entries).collect()}
     assert mgr == {"M1": (3, 10.0), "M2": (2, 15.0)}
+    pur = {r.purpose: (r.n_tasks, r.avg_duration) for r in M.purpose_insights(entries).collect()}
+    assert pur == {"Development": (2, 15.0), "Research": (1, 0.0), "Writing": (2, 15.0)}
     heat = {(r.purpose, r.ai_tool): r.avg_duration
             for r in M.purpose_tool_heatmap(entries).collect()}
     assert heat == {("Development", "T1"): 10.0, ("Development", "T2"): 20.0,
