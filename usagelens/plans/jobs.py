@@ -62,52 +62,64 @@ _E9 = tuple(ENTRY_COLUMNS)
 # ---- cleaning and conforming -------------------------------------------------------------
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct entry's stored time text and its parsed timestamp (NULL if unparseable)."""
     return C.parse_timestamps(read_usage_log(spark, data_dir))
 
 
 def display_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct entry's stored time as a MM/dd/yyyy date, else the raw date text."""
     return C.display_dates(read_usage_log(spark, data_dir))
 
 
 def conform_legacy_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older table generation in the canonical entry schema, legacy codes decoded."""
     return C.conform_legacy_entries(read_table(spark, data_dir, "legacy_entries"))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with missing, blank, padded, unparseable or out-of-range values, per column."""
     return C.data_quality_report(read_usage_log(spark, data_dir))
 
 
 # ---- statistics --------------------------------------------------------------------------
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of entries and their mean duration."""
     return M.overall_stats(entries(spark, data_dir, "duration"))
 
 
 def avg_duration_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per AI tool."""
     return M.avg_duration_per_tool(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def total_duration_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total minutes per AI tool (0 when a tool has no duration)."""
     return M.total_duration_per_tool(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def purpose_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per purpose, largest first."""
     return M.purpose_distribution(entries(spark, data_dir, "purpose"))
 
 
 def purpose_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per purpose and their percentage of the entries that have a purpose."""
     return M.purpose_share(entries(spark, data_dir, "purpose"))
 
 
 def tool_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per AI tool, tasks with a duration and their mean duration."""
     return M.tool_effectiveness(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def manager_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager, tasks with a duration and their mean duration."""
     return M.manager_insights(entries(spark, data_dir, "manager", "duration"))
 
 
 def purpose_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purpose, tasks with a duration and their mean duration."""
     return M.purpose_insights(entries(spark, data_dir, "purpose", "duration"))
 
 
@@ -119,67 +131,81 @@ def pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purpose_tool_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per purpose and tool, in long form."""
     return M.purpose_tool_heatmap(entries(spark, data_dir, "purpose", "ai_tool", "duration"))
 
 
 def distinct_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct managers in the log, in ascending order."""
     return M.distinct_managers(entries(spark, data_dir, "manager"))
 
 
 def submission_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per user name."""
     return M.submission_count(entries(spark, data_dir, "name"))
 
 
 # ---- time series -------------------------------------------------------------------------
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per day from the first to the last day, empty days as 0."""
     return T.daily_counts(entries(spark, data_dir, "ts"))
 
 
 def weekly_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per Monday-to-Sunday week, labelled by its Sunday."""
     return T.weekly_avg_duration(entries(spark, data_dir, "ts", "duration"))
 
 
 def daily_counts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily entries per user over the user's own active range in the span."""
     return T.daily_counts(entries(spark, data_dir, "name", "ts"), ["name"], SPAN_START, SPAN_END)
 
 
 def weekly_avg_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean duration per manager over the manager's own range in the span."""
     e = entries(spark, data_dir, "manager", "ts", "duration")
     return T.weekly_avg_duration(e, ["manager"], SPAN_START, SPAN_END)
 
 
 def rolling_7day_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries in the trailing seven days for each day of the span."""
     return T.rolling_entries(entries(spark, data_dir, "ts"), SPAN_FIRST_DAY, SPAN_LAST_DAY, 7)
 
 
 # ---- reports -----------------------------------------------------------------------------
 
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, per-tool duration figures and the purpose distribution in one long table."""
     return R.basic_stats(entries(spark, data_dir, "ai_tool", "purpose", "duration"))
 
 
 def dashboard_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight dashboard panels over the whole log, in one long table."""
     return R.dashboard(entries(spark, data_dir, "purpose", "ai_tool", "manager", "duration", "ts"))
 
 
 def dashboard_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six scoped dashboard panels for every manager at once."""
     e = entries(spark, data_dir, "purpose", "ai_tool", "manager", "duration", "ts")
     return R.dashboard(e, "manager", all_panels=False,
                        start=SPAN_START, end=SPAN_END)
 
 
 def dashboard_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six scoped dashboard panels for every user at once."""
     e = entries(spark, data_dir, "name", "purpose", "ai_tool", "duration", "ts")
     return R.dashboard(e, "name", all_panels=False,
                        start=SPAN_START, end=SPAN_END)
 
 
 def digest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly digest of every Monday 08:00 window in the log's history."""
     return R.digest_history(entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration"))
 
 
 def digest_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Monday digest for every manager's own entries."""
     e = entries(spark, data_dir, "ts", "manager", "ai_tool", "purpose", "duration")
     return R.digest_by(e, "manager", DIGEST_AS_OF)
 
@@ -187,97 +213,120 @@ def digest_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- activity and adoption ---------------------------------------------------------------
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and entries per week."""
     return A.weekly_active_users(entries(spark, data_dir, "ts", "name"))
 
 
 def new_users_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose first entry falls in each week, and the running total."""
     return A.new_users_per_week(entries(spark, data_dir, "ts", "name"))
 
 
 def tool_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tool's share of the week's entries."""
     return A.tool_share_by_week(entries(spark, data_dir, "ts", "ai_tool"))
 
 
 def monthly_tool_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, minutes and distinct users per tool and month."""
     return A.monthly_tool_trend(entries(spark, data_dir, "ts", "ai_tool", "name", "duration"))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per user: volume, minutes, span, active days and tools."""
     return A.user_activity_summary(entries(spark, data_dir, "name", "duration", "ts", "ai_tool"))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most entries."""
     return A.top_users(entries(spark, data_dir, "name"), 10)
 
 
 def top_tools_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most logged tools of every manager's team."""
     return A.top_tools_per_manager(entries(spark, data_dir, "manager", "ai_tool"), 3)
 
 
 def user_tool_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's split of entries across tools."""
     return A.user_tool_mix(entries(spark, data_dir, "name", "ai_tool"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and mean duration by weekday and hour."""
     return A.weekday_hour_profile(entries(spark, data_dir, "ts", "duration"))
 
 
 def user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest run of consecutive active days."""
     return A.user_streaks(entries(spark, data_dir, "name", "ts"))
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who logged before the digest week but not during it."""
     return A.inactive_users(entries(spark, data_dir, "name", "ts"), DIGEST_AS_OF, 7)
 
 
 def approx_distinct_users_per_tool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per tool (HyperLogLog++)."""
     return A.approx_distinct_users_per_tool(entries(spark, data_dir, "ai_tool", "name"))
 
 
 def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active users per week (HyperLogLog++)."""
     return A.approx_weekly_active_users(entries(spark, data_dir, "ts", "name"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of duration per tool."""
     return A.approx_duration_quantiles(entries(spark, data_dir, "ai_tool", "duration"))
 
 
 def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest users from a one-pass heavy-hitter summary."""
     return U.approx_top_users(entries(spark, data_dir, "name"), 10)
 
 
 # ---- audits and filters ------------------------------------------------------------------
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry ids stored more than once in the raw log, with their copies."""
     return U.repeated_deliveries(read_usage_log(spark, data_dir))
 
 
 def identical_content_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries sharing all form fields with another entry, grouped."""
     return U.identical_content_entries(entries(spark, data_dir, *EDITABLE_COLUMNS))
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names stored in several spellings that differ in case or outer white space."""
     return U.name_variants(entries(spark, data_dir, "name"))
 
 
 def legacy_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per decoded task-complexity and workflow-impact value."""
     e = entries(spark, data_dir, "task_complexity", "workflow_impact")
     return U.legacy_code_distribution(e)
 
 
 def last_n_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the seven days before the digest run (no upper bound)."""
     return C.entry_view(R.last_n_days(entries(spark, data_dir, *_E9), DIGEST_AS_OF, 7))
 
 
 def filter_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One user's own entries, by exact name."""
     return C.entry_view(Fl.filter_user(entries(spark, data_dir, *_E9), EXAMPLE_USER))
 
 
 def filter_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries filed under one manager, by exact name."""
     return C.entry_view(Fl.filter_manager(entries(spark, data_dir, *_E9), EXAMPLE_MANAGER))
 
 
 def lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that pending change requests name."""
     return C.entry_view(Fl.lookup_entries(
         entries(spark, data_dir, *_E9), read_table(spark, data_dir, "edit_requests"),
         read_table(spark, data_dir, "delete_requests"),
@@ -327,6 +376,7 @@ def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form submission's flattened selections and validation result."""
     return X.submission_outcomes(read_table(spark, data_dir, "submissions"))
 
 
@@ -358,6 +408,7 @@ def _requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edit request's status: applied, superseded or why it was rejected."""
     return X.edit_outcomes(C.entry_view(entries(spark, data_dir, *_E9)),
                            _requests(spark, data_dir, "edit_requests")
                            ).select("req_id", "entry_id", "status", "error")
@@ -374,6 +425,7 @@ def update_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delete request's status: deleted or why it was rejected."""
     return X.delete_outcomes(C.entry_view(entries(spark, data_dir, *_E9)),
                              _requests(spark, data_dir, "delete_requests"))
 
@@ -404,6 +456,7 @@ def _write_all(spark: SparkSession, job: str, parts: dict[str, DataFrame]) -> st
 
 
 def choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured manager, tool and purpose choices, parsed from the settings."""
     return X.choice_lists(read_table(spark, data_dir, "app_settings"))
 
 
@@ -412,17 +465,20 @@ def _choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_to_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with selections outside the configured choices blanked."""
     return X.conform_to_choices(
         entries(spark, data_dir, "manager", "ai_tool", "purpose"),
         _choices(spark, data_dir))
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values typed outside the configured choices, and whether one matches loosely."""
     e = entries(spark, data_dir, "manager", "ai_tool", "purpose")
     return X.vocabulary_drift(e, _choices(spark, data_dir))
 
 
 def can_modify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each edit or delete request's actor may change its entry."""
     return X.can_modify(entries(spark, data_dir, *_E9), _requests(spark, data_dir, "edit_requests"),
                         _requests(spark, data_dir, "delete_requests"))
 
@@ -464,6 +520,7 @@ def run_change_batch(spark: SparkSession, data_dir: str) -> str:
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log after one batch of submissions, edits, deletions and duplicates."""
     run = run_change_batch(spark, data_dir)
     return _read_back(spark, os.path.join(run, "log"), ENTRY_COLUMNS)
 
@@ -476,6 +533,7 @@ def change_batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log after replaying each entry's edits in order, renames passing ownership on."""
     return X.sequential_edits(C.entry_view(entries(spark, data_dir, *_E9)),
                               _requests(spark, data_dir, "edit_requests"))
 
@@ -488,12 +546,14 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_partitioned_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the entries as a new snapshot partitioned by month and return it read back."""
     out = os.path.join(new_run_dir(spark, "month_partitioned_snapshot"), "entries")
     io.write_month_partitioned(C.entry_view(entries(spark, data_dir, *_E9)), out)
     return _read_back(spark, out, [*ENTRY_COLUMNS, "month"])
 
 
 def user_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each user's entries as CSV, one folder per exact name; return them read back."""
     out = os.path.join(new_run_dir(spark, "user_export"), "by_user")
     io.export_per_value(C.entry_view(entries(spark, data_dir, *_E9)), "name", out)
     return io.read_export(spark, out, ENTRY9).select("export_name", *ENTRY_COLUMNS)
@@ -547,6 +607,7 @@ def digest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean entry table kept by a stream over the arriving log."""
     home = stable_dir(spark, "stream_clean_entries", *_paths(data_dir, "usage_log"))
     S.clean_entries_stream(_log_stream(spark, data_dir), os.path.join(home, "entries"),
                            os.path.join(home, "checkpoint"))
@@ -554,6 +615,7 @@ def stream_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted submissions appended by a stream over arriving submissions."""
     home = stable_dir(spark, "stream_submission_intake", *_paths(data_dir, "submissions"))
     S.submission_intake_stream(
         S.read_stream(spark, data_dir, S.SUBMISSIONS, "submissions.parquet"),
@@ -562,6 +624,7 @@ def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running entries and minutes per day and tool, kept by a stream."""
     home = stable_dir(spark, "stream_tool_day_totals", *_paths(data_dir, "usage_log"))
     S.tool_day_totals_stream(_log_stream(spark, data_dir), os.path.join(home, "totals"),
                              os.path.join(home, "checkpoint"))
@@ -571,15 +634,18 @@ def stream_tool_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- models ------------------------------------------------------------------------------
 
 def purpose_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted purposes for held-out and unlabelled entries."""
     e = entries(spark, data_dir, "purpose", "result_outcome", "notes", "ai_tool", "manager")
     return Mo.purpose_classifier(e)
 
 
 def weekly_entries_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per tool forecast for the four weeks after the span."""
     e = entries(spark, data_dir, "ts", "ai_tool")
     return Mo.weekly_entries_forecast(e, SPAN_START, SPAN_END)
 
 
 def user_tool_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped into segments by their mix of tools and purposes."""
     e = entries(spark, data_dir, "name", "ai_tool", "purpose")
     return Mo.user_tool_clusters(e, _choices(spark, data_dir))
