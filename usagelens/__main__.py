@@ -2,7 +2,7 @@
 
     python -m usagelens list
     python -m usagelens run dashboard_by_user /data/usage /data/reports/dashboard_by_user
-    spark-submit --master yarn -m usagelens run weekly_digest /data/usage /data/digests/2025-12-29
+    spark-submit --py-files usagelens.zip usagelens/__main__.py run weekly_digest /data/usage /out
 
 The output folder must not exist yet; the result is written as Parquet (or CSV with
 ``--format csv``). Without an output folder, the first rows are printed.
