@@ -61,18 +61,6 @@ def legacy_code_distribution(entries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_entries")))
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the next largest count from all.
-
-    Each reduction lowers every estimate by at most (rows seen) / (capacity + 1).
-    """
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def approx_top_users(entries: DataFrame, k: int = 10, error: float = 0.0005) -> DataFrame:
     """The ``k`` heaviest users by a mergeable Misra-Gries summary, in one pass.
 
@@ -84,10 +72,17 @@ def approx_top_users(entries: DataFrame, k: int = 10, error: float = 0.0005) ->
     capacity = int(1 / error)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Runs in the Python workers: it uses only pandas and the captured capacity, so the
+        # workers need nothing of this package. When more than ``capacity`` counters exist,
+        # the next largest count is subtracted from all and non-positive ones dropped; each
+        # such step lowers every estimate by at most (rows seen) / (capacity + 1).
         counters = pd.Series(dtype="int64")
         for pdf in batches:
-            batch = pdf["name"].value_counts()
-            counters = _misra_gries(counters.add(batch, fill_value=0).astype("int64"), capacity)
+            counters = counters.add(pdf["name"].value_counts(), fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
         yield pd.DataFrame({"name": counters.index.astype(object),
                             "c": counters.values.astype("int64")})
 
