@@ -31,6 +31,16 @@ def test_csv_with_logical_headers(spark, tmp_path):
     assert rows["Ana"].ts == "2025-07-07T10:00:00.123456"
 
 
+def test_missing_markers_are_optional(spark, tmp_path):
+    path = tmp_path / "log.csv"
+    path.write_text("Name,Manager,Notes\nAna,N/A,NA\nBo,M2,None\n")
+    plain = {r.name: (r.manager, r.notes) for r in L.read_log_csv(spark, str(path)).collect()}
+    assert plain == {"Ana": ("N/A", "NA"), "Bo": ("M2", "None")}
+    marked = L.read_log_csv(spark, str(path), L.MISSING_MARKERS).collect()
+    assert {r.name: (r.manager, r.notes) for r in marked} == {"Ana": (None, None),
+                                                              "Bo": ("M2", None)}
+
+
 def test_missing_csv_is_an_empty_log(spark, tmp_path):
     df = L.read_log_csv(spark, str(tmp_path / "absent.csv"))
     assert df.count() == 0 and df.schema == USAGE_LOG

@@ -75,17 +75,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.globStatus(p))
 
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+# Texts that spreadsheet and dataframe tools commonly write for a missing value; reading them
+# as NULL is an option of ``read_log_csv``, off by default.
+MISSING_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
+                   "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
+                   "nan", "null"]
+
+
+def read_log_csv(spark: SparkSession, path: str,
+                 missing_markers: list[str] | None = None) -> DataFrame:
     """A CSV log with a header of any accepted spelling; a missing file is an empty log.
 
     Every field is read as text (quoted fields may span lines) and then cast, so no schema is
-    inferred. Empty fields and the NULL marker read as NULL.
+    inferred. Empty fields and the NULL marker read as NULL; with ``missing_markers`` (for
+    example ``MISSING_MARKERS``), fields equal to one of those texts do too.
     """
     from usagelens.sources.files import CSV_READ_OPTIONS
 
     if not _exists(spark, path):
         return spark.createDataFrame([], USAGE_LOG)
     raw = spark.read.options(**{**CSV_READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
+    if missing_markers:
+        raw = raw.select(*[F.when(~F.col(f"`{c}`").isin(missing_markers), F.col(f"`{c}`"))
+                           .alias(c) for c in raw.columns])
     return conform_columns(raw)
 
 
