@@ -66,6 +66,16 @@ def test_jdbc_round_trip(spark, sf0001):
     assert _rows(back) == _rows(jobs.entries(spark, sf0001))
 
 
+def test_jdbc_round_trip_keeps_wall_clock_in_any_time_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        back = jobs.jdbc_round_trip(spark, sf0001)
+        assert _rows(back) == _rows(jobs.entries(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def _split_log(spark, data_dir: str, out: str, parts: int = 4) -> None:
     """Write the log as several files, each with some copies of rows from other files."""
     log = spark.read.schema(USAGE_LOG).parquet(os.path.join(data_dir, "usage_log.parquet"))
