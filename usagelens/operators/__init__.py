@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: cleaning, statistics, trends, activity, audits, changes, models."""
