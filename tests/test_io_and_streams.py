@@ -108,6 +108,8 @@ def test_streams_equal_batch_after_restart(spark, sf0001, tmp_path):
         os.link(os.path.join(src, f"log-{i}.parquet"), os.path.join(limited, f"log-{i}.parquet"))
     S.digest_cube_stream(S.read_stream(spark, limited, USAGE_LOG, "log-*.parquet", 1), cube, ck)
     got = S.digest_from_cube(S.latest_snapshot(spark, cube, S._CUBE_SCHEMA))
+    # Four micro-batches over two runs; each run keeps only its newest snapshot.
+    assert len([f for f in os.listdir(cube) if f.startswith("batch=")]) == 2
     want = R.digest_history(entries)
     assert as_multiset([tuple(r) for r in got.collect()]) == \
         as_multiset([tuple(r) for r in want.collect()])

@@ -13,7 +13,7 @@ Delivery guarantees:
 - Aggregates are written per micro-batch as complete snapshots into fresh folders named by
   batch id. A retried batch writes another folder with the same content; nothing is added
   up across folders, so a retry can never count a row twice. ``latest_snapshot`` reads the
-  newest committed one.
+  newest committed one; a run removes the older snapshots it wrote itself.
 
 Every job runs with ``trigger(availableNow=True)``: it processes what is available, then
 stops; started again from its checkpoint, it resumes where it stopped.
@@ -104,9 +104,22 @@ def read_accepted(spark: SparkSession, table: str) -> DataFrame:
 # ---- aggregate outputs -------------------------------------------------------------------
 
 def _snapshot_sink(out_dir: str):
+    """A micro-batch writer of complete snapshots into fresh folders.
+
+    Each new snapshot supersedes the earlier ones, so once it is written, the older
+    snapshots this same run wrote are removed; folders of other runs are left alone.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(
-            os.path.join(out_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex}"))
+        path = os.path.join(out_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").parquet(path)
+        jvm = batch.sparkSession.sparkContext._jvm
+        conf = batch.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        for old in written:
+            hp = jvm.org.apache.hadoop.fs.Path(old)
+            hp.getFileSystem(conf).delete(hp, True)
+        written[:] = [path]
     return write
 
 
