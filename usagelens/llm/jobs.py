@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import language, tokenize
+from usagelens.llm import language, secrets, tokenize, toxicity
 from usagelens.llm.store import read_table
 from usagelens.llm.vocabulary import Vocabulary
 
@@ -26,3 +26,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, with a check that decoding restores its text."""
     return tokenize.encode(read_table(spark, data_dir, "documents"), Vocabulary.load())
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of those of known formats, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.scan(docs, secrets.fit(secrets.samples_from(docs)))
+
+    def count(kind: str) -> Column:
+        rank = secrets.KINDS.index(kind)
+        return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.written_out(F.col("base")), 256).alias("base_sha256"),
+                        secrets.written_out(F.col("spans")).alias("spans"))
+
+
+TOXIC_FROM = 0.3  # score from which a document is called toxic
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.score(docs, toxicity.fit(docs, labels)).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
