@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import language, secrets, tokenize, toxicity
+from usagelens.llm import language, secrets, tokenize, toxicity, warc
 from usagelens.llm.store import read_table
 from usagelens.llm.vocabulary import Vocabulary
+from usagelens.session import new_run_dir
 
 
 def held_out() -> Column:
@@ -52,3 +53,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, toxicity.fit(docs, labels)).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+CRAWLED_AT = "2025-01-01T00:00:00Z"  # the pages of one crawl carry no times of their own
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read these back and list the captures in global order."""
+    index = warc.archive_index(read_table(spark, data_dir, "pages"),
+                               new_run_dir(spark, "archives"), F.lit(CRAWLED_AT))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "archive", "position")
