@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import jaccard, language, secrets, tokenize, toxicity, warc
+from usagelens.llm import jaccard, language, secrets, tokenize, toxicity, vectors, warc
 from usagelens.llm.store import read_table
 from usagelens.llm.vocabulary import Vocabulary
 from usagelens.session import new_run_dir
@@ -69,3 +69,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard.near_duplicates(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links per vector and the group it belongs to."""
+    return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
