@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import jaccard, language, secrets, tokenize, toxicity, vectors, warc
+from usagelens.llm import jaccard, language, leaks, lines, secrets, tokenize, toxicity, vectors, warc
 from usagelens.llm.store import read_table
 from usagelens.llm.vocabulary import Vocabulary
 from usagelens.session import new_run_dir
@@ -74,3 +74,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings: links per vector and the group it belongs to."""
     return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, word for word or slightly edited."""
+    return leaks.find(read_table(spark, data_dir, "documents"),
+                      read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that an earlier document or line already has."""
+    return lines.deduplicate(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_removed", "text")

@@ -9,13 +9,14 @@ expectation maximisation over the same segmentations.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from usagelens.llm.batches import small_batches
 from usagelens.llm.lattice import NO_PIECE, Lattice, blocks
@@ -144,10 +145,11 @@ class Scorer:
         return total, letters
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel,
+            keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The language of every whole text, from the text alone.
 
-    Returns ``doc_id``, ``lang_pred`` and ``score``, the probability of that language among the
+    Returns the columns ``keep``, ``lang_pred`` and ``score``, the probability of that language among the
     learned ones (0 to 1). A NULL text or one without a letter is ``und`` with score 0. Ties take
     the alphabetically first language. Rows and ids may repeat; each row has its own result.
     """
@@ -155,17 +157,19 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in small_batches(batches, CHARS_AT_ONCE):
-            total, letters = scorer.score([t or "" for t in batch.column(1).to_pylist()])
+        for batch in small_batches(batches, CHARS_AT_ONCE, 0):
+            total, letters = scorer.score([t or "" for t in batch.column(0).to_pylist()])
             if model.languages:
                 best = total.argmax(axis=1)
                 odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             else:
                 best, odds, letters = np.zeros(len(total), int), np.ones(len(total)), letters & False
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[np.where(letters, best, -1)], pa.string()),
-                 pa.array(np.where(letters, 1 / odds, 0.0))], names=["doc_id", "lang_pred", "score"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", docs["text"].cast("string").alias("text"))
-    return map_batches(rows, run, f"doc_id {key}, lang_pred string, score double")
+                [*batch.columns[1:], pa.array(names[np.where(letters, best, -1)], pa.string()),
+                 pa.array(np.where(letters, 1 / odds, 0.0))], names=schema.names)
+
+    kept = docs.select(*keep)
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType())])
+    rows = docs.select(docs["text"].cast("string").alias("whole_text"), *keep)
+    return map_batches(rows, run, schema)

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PACKAGE = "usagelens"
 _shipped: set[str] = set()
@@ -27,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
-def map_batches(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
