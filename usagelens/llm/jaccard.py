@@ -5,7 +5,8 @@ few of that order, so only those are joined. Length, position and a profile of t
 most pairs before the texts themselves are compared.
 
 Large groups of near copies would give a pair for every two members. Instead each shared shingle
-first links its texts to one of them; only texts still in different components are then paired.
+links its texts to one of them, twice; only texts that are still in different components are
+then paired.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from usagelens.llm.workers import map_batches
 
 COUNTERS = 1 << 20  # of the frequency sketch: 4 MB, whatever the corpus
 BLOCKS = 64
-PROFILE = 32  # hash classes by which the rest of two sets is compared
+PROFILE = 16  # longs; their bits mark the hash classes of a set's shingles
+STEPS = 2  # times that each shingle links its texts to one of them; all pairs left follow
 HUBS = 4  # different texts that a group's shingles link to, about
 CHARS_AT_ONCE = 1_000_000
 
@@ -77,8 +79,9 @@ def signatures(docs: DataFrame, width: int, percent: int, order: np.ndarray) ->
                 first = np.lexsort((s, rank))[:k] if k < n else np.argsort(rank, kind="stable")
                 prefixes.append(s[first].view(np.int64))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                profiles.append(np.bincount((s >> np.uint64(40)) % np.uint64(PROFILE),
-                                            minlength=PROFILE).astype(np.int32))
+                bits = np.zeros(64 * PROFILE, bool)
+                bits[(s >> np.uint64(40)) % np.uint64(64 * PROFILE)] = True
+                profiles.append(np.packbits(bits).view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(digests, pa.binary()),
@@ -86,11 +89,11 @@ def signatures(docs: DataFrame, width: int, percent: int, order: np.ndarray) ->
                                           pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)]))),
                  pa.ListArray.from_arrays(
                      pa.array(np.arange(len(sets) + 1) * PROFILE, pa.int32()),
-                     pa.array(np.concatenate([*profiles, np.zeros(0, np.int32)])))],
+                     pa.array(np.concatenate([*profiles, np.zeros(0, np.int64)])))],
                 names=["doc_id", "n", "digest", "first", "profile"])
 
     return map_batches(docs.select("doc_id", "text"), run,
-                       "doc_id bigint, n bigint, digest binary, first array<bigint>, profile array<int>")
+                       "doc_id bigint, n bigint, digest binary, first array<bigint>, profile array<bigint>")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -112,14 +115,24 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return map_batches(both, run, "a bigint, b bigint")
 
 
+def profiles_allow(percent: int) -> str:
+    """Whether two profiles leave room for the needed overlap (suffix filter).
+
+    A class that only one set has holds at least one shingle that the other lacks.
+    """
+    def lacking(x: str, y: str) -> str:
+        return "(" + " + ".join(f"bit_count(get({x}, {k}) & ~get({y}, {k}))" for k in range(PROFILE)) + ")"
+
+    return (f"{100 + percent} * (n - {lacking('profile', 'profile_b')}) >= {percent} * (n + n_b) AND "
+            f"{100 + percent} * (n_b - {lacking('profile_b', 'profile')}) >= {percent} * (n + n_b)")
+
+
 def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct ``pairs`` whose profiles leave room for the needed overlap (suffix filter)."""
+    """Distinct ``pairs`` (a, b) whose profiles leave room for the needed overlap."""
     side = sets.select("doc_id", "n", "profile")
-    shared = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return (pairs.distinct().join(side.toDF("a", "n_a", "profile_a"), "a")
+    return (pairs.distinct().join(side.toDF("a", "n", "profile"), "a")
             .join(side.toDF("b", "n_b", "profile_b"), "b")
-            .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
+            .where(profiles_allow(percent)).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -145,31 +158,46 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Sizes must be alike, and enough must follow the shared shingle, for the needed overlap.
     room = (f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) AND "
             f"{100 + percent} * least(n - i, n_b - i_b) >= {percent} * (n + n_b)")
-    hubs = entries.groupBy("shingle").agg(F.min_by(
-        F.struct(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b")),
-        F.xxhash64("doc_id", F.pmod("shingle", F.lit(HUBS)))).alias("hub")).select("shingle", "hub.*")
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
 
-    first = written(plausible(ordered(entries.join(hubs, "shingle").where(
-        f"doc_id <> b AND {room}")), sets, percent), "jaccard_pairs")
-    links = written(verified(first, docs, width, percent), "jaccard_links")
-    group = components(links)
-    placed = entries.join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    open_shingles = placed.groupBy("shingle").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = written(placed.join(open_shingles.select("shingle"), "shingle", "left_semi"),
-                     "jaccard_open")
+    def still_open(group: DataFrame) -> DataFrame:
+        """Entries of the shingles whose texts are in several components."""
+        placed = entries.join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        several = placed.groupBy("shingle").agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+        return written(placed.join(several.select("shingle"), "shingle", "left_semi"),
+                       "jaccard_open")
+
+    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    compared, group = links, links.toDF("id", "component")
+    placed = entries.withColumn("component", F.col("doc_id"))
+    for step in range(STEPS):  # one text per shingle against those in other components
+        hubs = placed.groupBy("shingle").agg(F.min_by(
+            F.struct(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b"),
+                     F.col("component").alias("component_b")),
+            F.xxhash64("doc_id", F.pmod("shingle", F.lit(HUBS)), F.lit(step))).alias("hub"))
+        pairs = ordered(placed.join(hubs.select("shingle", "hub.*"), "shingle").where(
+            f"component <> component_b AND {room}"))
+        pairs = written(plausible(pairs, sets, percent).join(compared, ["a", "b"], "left_anti"),
+                        "jaccard_pairs")
+        new = written(verified(pairs, docs, width, percent), "jaccard_links")
+        compared, links = compared.union(pairs), links.union(new)
+        group = components(links)
+        placed = still_open(group)
+    placed = placed.join(sets.select("doc_id", "profile"), "doc_id")
     other = placed.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"),
-                          F.col("i").alias("i_b"), F.col("component").alias("component_b"))
+                          F.col("i").alias("i_b"), F.col("component").alias("component_b"),
+                          F.col("profile").alias("profile_b"))
     rest = ordered(placed.join(other, "shingle").where(
-        f"doc_id < b AND component <> component_b AND {room}"))
-    rest = written(plausible(rest, sets, percent).join(first, ["a", "b"], "left_anti"),
-                   "jaccard_pairs")
-    links = links.union(verified(rest, docs, width, percent))
-    group = components(links).toDF("a", "component")
+        f"doc_id < b AND component <> component_b AND {room} AND {profiles_allow(percent)}"))
+    rest = written(rest.distinct().join(compared, ["a", "b"], "left_anti"), "jaccard_pairs")
+    new = written(verified(rest, docs, width, percent), "jaccard_links")
+    if not new.isEmpty():
+        group = components(links.union(new))
+    group = group.toDF("a", "component")
     copies = copies.join(group, "a", "left").select(
         "digest", F.coalesce("component", "a").alias("component"))
     return found.select("doc_id", "n", "digest").join(copies, "digest", "left").select(
