@@ -25,6 +25,7 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}"
 FIRST, CODES = 32, 95  # the printable ASCII characters
 LEAST_RATIO = 12.0  # nats: about one ordinary token in 160,000 would reach it by chance
 TRAINING_TEXTS = 20_000
+BACKING = 5.0  # occurrences that a character's overall frequency counts for
 
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
@@ -55,13 +56,17 @@ def fit(samples: DataFrame) -> RandomnessModel:
                  + code(F.substring("token", i + 1, F.lit(1))))).alias("pair"))
              .groupBy("random", "pair").count())
     # At most two counts for each of the 95 x 95 pairs.
-    counts = {True: [0.5] * CODES ** 2, False: [0.5] * CODES ** 2}
+    counts = {True: [0] * CODES ** 2, False: [0] * CODES ** 2}
     for random, pair, n in pairs.collect():
         counts[random][pair] += n
 
     def chances(kind: bool) -> list[float]:
-        rows = [sum(counts[kind][a * CODES:(a + 1) * CODES]) for a in range(CODES)]
-        return [n / rows[i // CODES] for i, n in enumerate(counts[kind])]
+        """Chance of each character after another; after rare ones, mostly its chance anywhere."""
+        n = counts[kind]
+        anywhere = [(sum(n[b::CODES]) + 0.5) / (sum(n) + 0.5 * CODES) for b in range(CODES)]
+        after = [sum(n[a * CODES:(a + 1) * CODES]) for a in range(CODES)]
+        return [(x + BACKING * anywhere[i % CODES]) / (after[i // CODES] + BACKING)
+                for i, x in enumerate(n)]
 
     return RandomnessModel(tuple(math.log(r / o) for r, o in
                                  zip(chances(True), chances(False), strict=True)))

@@ -31,6 +31,8 @@ WORD = re.compile(r"[^\W\d_]{1,64}")
 WORD_SQL = r"\p{L}{1,64}"
 KEPT_WORDS = 300_000
 CHARS_AT_ONCE = 2_000_000
+# zstandard only looks into dictionaries of some size when inputs are this short.
+FILLER = bytes(range(128, 256)) * 256
 STEPS = 100  # distances are calibrated in hundredths
 
 
@@ -59,7 +61,7 @@ class Distances(dict):
     @staticmethod
     def compressor(content: bytes):
         settings = zstandard.ZstdCompressionParameters(
-            min_match=7, strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=16,
+            min_match=7, strategy=zstandard.STRATEGY_GREEDY, window_log=18, hash_log=16,
             chain_log=17, search_log=6, write_content_size=0, write_dict_id=0,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS)
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -132,7 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = LABELLED_TEXT
         top = rows.orderBy(F.desc(by), "word").limit(n).collect()
         return b"".join(widened(r["word"]) for r in reversed(top))
 
-    ordinary = most_frequent(counts.where("ordinary > 0"), "ordinary", ORDINARY_WORDS)
+    ordinary = FILLER + most_frequent(counts.where("ordinary > 0"), "ordinary", ORDINARY_WORDS)
     least = max(2, LEAST_SURROUNDINGS * toxic_texts)
     toxic = most_frequent(counts.where((F.col("ordinary") == 0) & (F.col("surroundings") >= least)),
                           "surroundings", TOXIC_WORDS)
