@@ -20,7 +20,7 @@ WORKFLOW_IMPACT_LABELS = {
 }
 
 # Text that reads as a whole number: digits with an optional all-zero fraction.
-_WHOLE_NUMBER = r"^\+?(\d{1,9})(?:\.0*)?$"
+_WHOLE_NUMBER = r"^\+?0*(\d{1,9})(?:\.0*)?\z"
 
 
 def _code_map(labels: dict[int, str]) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # fraction of up to six digits and an optional trailing 'Z' or +HH:mm / -HH:mm offset (after
 # a time only). Group 1 is the text without the offset.
 TS_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}(?:$|[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
-    r"(?=(?:Z|[+-]\d{2}:\d{2})?$)))"
+    r"^(\d{4}-\d{2}-\d{2}(?:\z|[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
+    r"(?=(?:Z|[+-]\d{2}:\d{2})?\z)))"
 )
 
 

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from usagelens.operators import activity as A
 from usagelens.operators import audits as U
@@ -549,7 +550,8 @@ def month_partitioned_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the entries as a new snapshot partitioned by month and return it read back."""
     out = os.path.join(new_run_dir(spark, "month_partitioned_snapshot"), "entries")
     io.write_month_partitioned(C.entry_view(entries(spark, data_dir, *_E9)), out)
-    return _read_back(spark, out, [*ENTRY_COLUMNS, "month"])
+    schema = StructType([*ENTRY9.fields, StructField("month", DateType())])
+    return spark.read.schema(schema).parquet(out)
 
 
 def user_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,7 +592,7 @@ def weekly_digest(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF)
 # ---- streams -----------------------------------------------------------------------------
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_stream(spark, data_dir, S.USAGE_LOG, "usage_log.parquet")
+    return S.read_table_stream(spark, data_dir, "usage_log", S.USAGE_LOG)
 
 
 def digest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -618,7 +620,7 @@ def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted submissions appended by a stream over arriving submissions."""
     home = stable_dir(spark, "stream_submission_intake", *_paths(data_dir, "submissions"))
     S.submission_intake_stream(
-        S.read_stream(spark, data_dir, S.SUBMISSIONS, "submissions.parquet"),
+        S.read_table_stream(spark, data_dir, "submissions", S.SUBMISSIONS),
         os.path.join(home, "intake"), os.path.join(home, "checkpoint"))
     return S.read_accepted(spark, os.path.join(home, "intake"))
 

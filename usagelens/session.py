@@ -62,8 +62,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def input_identity(spark: SparkSession, *paths: str) -> str:
     """Path, size and modification time of each input, as one string.
 
-    Replacing an input under the same name changes it, so state kept for the old input is
-    not reused for the new one.
+    For a table stored as a folder, those of its oldest data file count: files that arrive later
+    leave the identity as it is, so kept state goes on. Replacing a table under the same name
+    changes it, so state of the old one is not reused for the new one.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -72,6 +73,13 @@ def input_identity(spark: SparkSession, *paths: str) -> str:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         fs = hp.getFileSystem(conf)
         st = fs.getFileStatus(hp) if fs.exists(hp) else None
+        if st and st.isDirectory():
+            files = [f for f in fs.listStatus(hp)
+                     if f.isFile() and f.getPath().getName()[0] not in "._"]
+            oldest = min(files, key=lambda f: (f.getModificationTime(), f.getPath().getName()),
+                         default=None)
+            parts.append(fs.makeQualified(hp).toString())
+            hp, st = (oldest.getPath(), oldest) if oldest else (hp, None)
         parts.append(f"{fs.makeQualified(hp).toString()}|"
                      f"{st.getLen() if st else -1}|{st.getModificationTime() if st else -1}")
     return "\n".join(parts)

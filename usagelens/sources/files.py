@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from usagelens.functions import month_start
 
-# Marker written for NULL, so that empty text and NULL stay apart in CSV files.
+# Marker written for NULL, so that empty text and NULL stay apart in CSV files. Text that looks
+# like it is written with one more backslash.
 CSV_NULL = "\\N"
 
 # CSV options that keep every character of free text: quotes doubled inside quoted fields,
@@ -61,16 +62,31 @@ def refuse_input_target(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to write {target}: the plan reads {f}")
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema])
+
+
+def _guard_marker(df: DataFrame) -> DataFrame:
+    """Text made of backslashes and an N gets another backslash, as one of them marks NULL."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unguard_marker(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header into a new folder ``path``."""
     refuse_input_target(df, path)
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    _guard_marker(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder with an explicit schema; quoted fields may span lines."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return _unguard_marker(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -99,7 +115,7 @@ def append_entries(spark: SparkSession, table: str, new: DataFrame, key: str = "
     """
     refuse_input_target(new, table)
     if _exists(spark, table):
-        present = spark.read.parquet(table).select(key)
+        present = spark.read.schema(new.schema).parquet(table).select(key)
         new = new.join(present, key, "left_anti")
     new = new.persist()
     try:
@@ -130,8 +146,8 @@ def export_per_value(df: DataFrame, column: str, path: str) -> str:
     driver and small values do not scatter into many tiny files.
     """
     refuse_input_target(df, path)
-    (df.where(F.col(column).isNotNull())
-     .withColumn("_export", F.concat(F.lit(_EXPORT_PREFIX), F.col(column)))
+    (_guard_marker(df.where(F.col(column).isNotNull())
+                   .withColumn("_export", F.concat(F.lit(_EXPORT_PREFIX), F.col(column))))
      .hint("rebalance", "_export")
      .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).partitionBy("_export").csv(path))
     return path
@@ -141,7 +157,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType,
                 export_col: str = "export_name") -> DataFrame:
     """Read a per-value export back, with each folder's value as ``export_col``."""
     full = T.StructType([*schema.fields, T.StructField("_export", T.StringType(), True)])
-    return (spark.read.options(**CSV_READ_OPTIONS).option("basePath", path).schema(full)
-            .csv(path)
+    return (_unguard_marker(spark.read.options(**CSV_READ_OPTIONS).option("basePath", path)
+                            .schema(full).csv(path))
             .withColumn(export_col, F.expr(f"substring(_export, {len(_EXPORT_PREFIX) + 1})"))
             .drop("_export"))

@@ -36,8 +36,11 @@ from usagelens.schema import ENTRIES, ENTRY_COLUMNS, SUBMISSIONS, USAGE_LOG
 
 def read_stream(spark: SparkSession, source_dir: str, schema, file_pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``source_dir`` (optionally only names matching a glob)."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving in ``source_dir`` (optionally only names matching a glob).
+
+    Files of any age are read: backfilled ones may be dated long before the newest.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -45,6 +48,16 @@ def read_stream(spark: SparkSession, source_dir: str, schema, file_pattern: str
     return reader.parquet(source_dir)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """The Parquet table ``name`` of a data folder as a stream, be it one file or a folder of files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), schema)
+    return read_stream(spark, data_dir, schema, path.getName())
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     return query
@@ -209,6 +222,6 @@ def tool_day_totals_stream(log: DataFrame, out_dir: str, checkpoint: str) -> Str
 __all__ = [
     "SUBMISSIONS", "USAGE_LOG", "_CUBE_SCHEMA", "_TOOL_DAY_SCHEMA", "clean_entries_stream",
     "digest_cube_stream", "digest_from_cube", "latest_snapshot", "read_accepted",
-    "read_clean_table", "read_quarantine", "read_stream", "submission_intake_stream",
+    "read_clean_table", "read_quarantine", "read_stream", "read_table_stream", "submission_intake_stream",
     "tool_day_totals_stream",
 ]
