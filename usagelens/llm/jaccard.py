@@ -4,9 +4,9 @@ Shingles are put in a global order, rare ones first. Two similar sets must share
 few of that order, so only those are joined. Length, position and a profile of the rest rule out
 most pairs before the texts themselves are compared.
 
-Large groups of near copies would give a pair for every two members. Instead each shared shingle
-links its texts to one of them, twice; only texts that are still in different components are
-then paired.
+Large groups of near copies would give a pair for every two members. Instead the texts of each
+shared shingle are compared with a few from its largest component, until that finds no link or
+few pairs are left. Only texts that are still in different components are then paired.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from usagelens.llm.workers import map_batches
 COUNTERS = 1 << 20  # of the frequency sketch: 4 MB, whatever the corpus
 BLOCKS = 64
 PROFILE = 16  # longs; their bits mark the hash classes of a set's shingles
-STEPS = 2  # times that each shingle links its texts to one of them; all pairs left follow
-HUBS = 4  # different texts that a group's shingles link to, about
+HUBS = 8  # texts of a shingle's largest component that each of its other texts is compared with
+GROWTH = 8  # times as many in each further step, when few other texts are left
 CHARS_AT_ONCE = 1_000_000
 
 
@@ -163,30 +163,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
 
     def still_open(group: DataFrame) -> DataFrame:
-        """Entries of the shingles whose texts are in several components."""
-        placed = entries.join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        """Entries of the shingles whose texts are in several components, with the largest of these."""
+        placed = entries.join(group.toDF("doc_id", "component"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
-        several = placed.groupBy("shingle").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        return written(placed.join(several.select("shingle"), "shingle", "left_semi"),
+        several = placed.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy(
+            "shingle").agg(
+                F.sum("texts").alias("texts"), F.sum(F.expr("texts * texts")).alias("inside"),
+                F.max_by("component", F.struct("texts", F.xxhash64(
+                    "component", F.pmod("shingle", F.lit(HUBS))))).alias("main")).where("texts * texts > inside")
+        pairs_each = F.expr("(texts * texts - inside) / texts / 2").alias("pairs_each")
+        return written(placed.join(several.select("shingle", "main", pairs_each), "shingle"),
                        "jaccard_open")
 
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    compared, group = links, links.toDF("id", "component")
-    placed = entries.withColumn("component", F.col("doc_id"))
-    for step in range(STEPS):  # one text per shingle against those in other components
-        hubs = placed.groupBy("shingle").agg(F.min_by(
-            F.struct(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b"),
-                     F.col("component").alias("component_b")),
-            F.xxhash64("doc_id", F.pmod("shingle", F.lit(HUBS)), F.lit(step))).alias("hub"))
-        pairs = ordered(placed.join(hubs.select("shingle", "hub.*"), "shingle").where(
-            f"component <> component_b AND {room}"))
+    compared, group, found_some = links, links.toDF("id", "component"), True
+    enough, step = sets.count(), 0
+    placed = still_open(group)
+    while found_some and (placed.agg(F.sum("pairs_each")).first()[0] or 0) > enough:
+        # A few texts of each shingle's largest component against those in the others.
+        hubs = placed.where("component = main").groupBy(
+            "shingle", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS * GROWTH ** step)).alias("slot")).agg(F.min_by(
+                F.struct(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b")),
+                F.xxhash64("doc_id", F.lit(step))).alias("hub"))
+        pairs = ordered(placed.where("component <> main").join(
+            hubs.select("shingle", "hub.*"), "shingle").where(room))
         pairs = written(plausible(pairs, sets, percent).join(compared, ["a", "b"], "left_anti"),
                         "jaccard_pairs")
         new = written(verified(pairs, docs, width, percent), "jaccard_links")
-        compared, links = compared.union(pairs), links.union(new)
+        compared, links, found_some = compared.union(pairs), links.union(new), not new.isEmpty()
         group = components(links)
-        placed = still_open(group)
+        placed, step = still_open(group), step + 1
     placed = placed.join(sets.select("doc_id", "profile"), "doc_id")
     other = placed.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"),
                           F.col("i").alias("i_b"), F.col("component").alias("component_b"),
