@@ -169,3 +169,22 @@ def test_odd_tables_run_and_keep_one_row_per_entry(spark, odd):
     assert jobs.dashboard_by_user(spark, odd).count() > 0
     out = jobs.edit_outcomes(spark, odd)
     assert out.count() == jobs._requests(spark, odd, "edit_requests").count()
+
+
+def test_retention_of_new_users(entries):
+    got = {tuple(r) for r in A.retention_cohorts(entries).collect()}
+    assert got == {(_d("2024-01-07"), 0, 2, 2, 1.0), (_d("2024-01-07"), 3, 1, 2, 0.5),
+                   (_d("2024-01-14"), 0, 1, 1, 1.0), (_d("2024-01-28"), 0, 1, 1, 1.0)}
+
+
+def test_time_saved_needs_both_times(entries):
+    timed = (entries.withColumn("time_without_ai", F.expr("CASE WHEN entry_id < 5 THEN 25 END"))
+             .withColumn("satisfaction", F.expr("CASE WHEN entry_id <> 3 THEN 4 END")))
+    assert {tuple(r) for r in M.time_saved_report(timed).collect()} == {
+        ("overall", None, None, 3, 25.0, 20.0, 5.0),
+        ("tool", "T1", None, 2, 25.0, 20.0, 5.0), ("tool", "T2", None, 1, 25.0, 20.0, 5.0),
+        ("purpose_tool", "Development", "T1", 1, 25.0, 10.0, 15.0),
+        ("purpose_tool", "Development", "T2", 1, 25.0, 20.0, 5.0),
+        ("purpose_tool", "Writing", "T1", 1, 25.0, 30.0, -5.0),
+        ("satisfaction", "4", None, 2, 25.0, 15.0, 10.0)}
+    assert M.time_saved_report(entries).isEmpty()

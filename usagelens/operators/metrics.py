@@ -173,6 +173,35 @@ def purpose_tool_heatmap(entries: DataFrame, by: Sequence[str] = ()) -> DataFram
             .withColumnRenamed("value", "avg_duration"))
 
 
+SAVING_PANELS = {
+    "overall": [], "tool": ["ai_tool"], "purpose_tool": ["purpose", "ai_tool"],
+    "complexity_impact": ["task_complexity", "workflow_impact"], "satisfaction": ["satisfaction"],
+}
+
+
+def time_saved_report(entries: DataFrame) -> DataFrame:
+    """Mean task minutes with and without AI, overall and by each of ``SAVING_PANELS``' keys.
+
+    Only entries that record both times count; one with a NULL key is left out of that panel.
+    """
+    def group(panel: str, keys: list[str]) -> Column:
+        key1, key2 = ([F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * 2)[:2]
+        row = F.struct(F.lit(panel).alias("panel"), key1.alias("key1"), key2.alias("key2"))
+        known = F.lit(True)
+        for k in keys:
+            known = known & F.col(k).isNotNull()
+        return F.when(known, row)
+
+    groups = F.array_compact(F.array(*[group(p, k) for p, k in SAVING_PANELS.items()]))
+    return (entries.where("duration IS NOT NULL AND time_without_ai IS NOT NULL")
+            .select(F.explode(groups).alias("g"), F.col("duration").cast("bigint").alias("d"),
+                    F.col("time_without_ai").cast("bigint").alias("w"))
+            .groupBy("g.panel", "g.key1", "g.key2")
+            .agg(F.count(F.lit(1)).alias("n_tasks"), F.avg("w").alias("avg_without_ai"),
+                 F.avg("d").alias("avg_duration"),
+                 F.avg(F.col("w") - F.col("d")).alias("avg_time_saved")))
+
+
 def distinct_managers(entries: DataFrame) -> DataFrame:
     return (entries.select("manager").where(F.col("manager").isNotNull())
             .distinct().orderBy("manager"))

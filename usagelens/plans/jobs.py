@@ -223,6 +223,18 @@ def new_users_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_users_per_week(entries(spark, data_dir, "ts", "name"))
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new users log entries in later weeks."""
+    return A.retention_cohorts(entries(spark, data_dir, "ts", "name"))
+
+
+def time_saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task minutes with and without AI, overall and by tool, purpose, impact and satisfaction."""
+    return M.time_saved_report(entries(
+        spark, data_dir, "ai_tool", "purpose", "task_complexity", "workflow_impact",
+        "satisfaction", "duration", "time_without_ai"))
+
+
 def tool_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's share of the week's entries."""
     return A.tool_share_by_week(entries(spark, data_dir, "ts", "ai_tool"))
