@@ -185,6 +185,25 @@ def test_benchmark_passages_with_edits(spark):
     assert leaks.find(table(spark, texts), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("where", ["start", "middle", "end", "even"])
+def test_benchmark_passages_at_the_full_edit_bound(where):
+    r, items, texts, expected = random.Random(8), [], [], set()
+    for n in (5, 9, 10, 15, 38, 55, 59, 100, 200):
+        for _ in range(10):
+            words = [f"w{r.randrange(5_000)}" for _ in range(n)]
+            k = n // 5
+            first = {"start": 0, "middle": (n - k) // 2, "end": n - k, "even": 2}[where]
+            copy = list(words)
+            for i in range(k):  # edits of all three kinds
+                at = first + i * (5 if where == "even" else 1)
+                copy[at] = r.choice(["", "edited", f"added {words[at]}"])
+            expected.add((len(texts), len(items)))
+            items.append(" ".join(words))
+            texts.append(f"{prose(n)} {' '.join(copy)} {prose(n + 1)}")
+    passages = leaks.prepare([*range(len(items))], items)
+    assert {(t, i) for t, i, _ in leaks.leaks_in(pa.array(texts), passages)} == expected
+
+
 def test_edit_distance_is_exact():
     r = random.Random(5)
     for _ in range(200):

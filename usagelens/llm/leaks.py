@@ -1,10 +1,9 @@
 """Benchmark decontamination: passages found by edit distance.
 
-Every window of a text takes a random walk over its words: at each step a random bit of the
-current word decides whether to move on. Windows a few edits apart mostly see the same words at
-the same steps, so edit distance becomes Hamming distance. Sampling some steps gives keys that
-are looked up among those of the benchmark's items; several walks reach the wanted recall. What
-is found is confirmed by its exact edit distance, counted in words.
+An item is cut into one piece more than it may have edits, so every copy within the bound holds
+at least one piece unchanged, wherever its edits lie. The pieces are looked up at every word of a
+text. Where one is found, the words around it must include enough of the item's own; what is left
+is confirmed by its exact edit distance, counted in words.
 """
 
 from __future__ import annotations
@@ -23,22 +22,20 @@ from usagelens.llm.workers import map_batches
 
 EDITS = 0.2  # of an item's words that may be inserted, deleted or replaced
 SHORTEST = 5  # words; a shorter item is no passage
-WALKS = 16
-SAMPLED = 4  # steps of a walk that make up a key
 ITEMS_AT_ONCE = 20_000  # items that a task holds at a time
-SEEN = 1 << 20  # hash classes of words by which hopeless windows are skipped
 CHARS_AT_ONCE = 1_000_000
-END = np.uint64(0)  # stands after a text's last word; walks stay there
+WORDS_AT_ONCE = 2_000_000  # words around pieces that are looked at together
+END = np.uint64(0)  # stands after a text's last word
 
 
 @dataclass(frozen=True)
-class Band:
-    """Items of ``least`` to twice as many words: their keys per walk, and the steps sampled."""
+class Pieces:
+    """All pieces of one length: their sorted hashes, and the item and place each comes from."""
 
-    least: int
-    steps: np.ndarray  # walks x SAMPLED
-    keys: list[np.ndarray]  # sorted, per walk
-    items: list[np.ndarray]  # the item of each key
+    length: int
+    keys: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -47,20 +44,29 @@ class Passages:
 
     ids: np.ndarray
     words: list[np.ndarray]
-    seen: np.ndarray
-    bands: list[Band]
+    lengths: np.ndarray
+    edits: np.ndarray  # allowed per item
+    own: np.ndarray  # hash classes of each item's words, for all items together
+    pieces: list[Pieces]
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, steps: np.ndarray) -> np.ndarray:
-    """The key of the ``walk``-th random walk from each of ``starts``."""
-    bits = mixed(words ^ np.uint64(0x9E3779B97F4A7C15 * (walk + 1) % (1 << 64)))
-    bits[words == END] = 0
-    at, key = starts.copy(), np.full(len(starts), walk, np.uint64)
-    for step in range(int(steps.max()) + 1):
-        if step in steps:
-            key = mixed(key + words[at])
-        at += ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return key
+def runs_of(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on."""
+    found = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for i in range(length):
+        found = mixed(found + words[i:i + len(found)])
+    return found
+
+
+def spread(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each count, in turn."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def owned(words: np.ndarray, items: np.ndarray, classes: int) -> np.ndarray:
+    """The hash class of each word as one of its item."""
+    salt = mixed(items.astype(np.uint64) + np.uint64(1))
+    return (mixed(words ^ salt) & np.uint64(classes - 1)).astype(np.int64)
 
 
 def with_ends(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,24 +76,22 @@ def with_ends(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prepare(ids: list[int], texts: list[str]) -> Passages:
-    """Index a block of items by the keys of their walks."""
+    """Index a block of items by their pieces."""
     words, first = with_ends(pa.array(texts, pa.string()))
     lengths = np.diff(first) - 1
-    seen = np.zeros(SEEN, bool)
-    seen[words & np.uint64(SEEN - 1)] = True
-    random, bands, least = np.random.default_rng(11), [], SHORTEST
-    while least <= lengths.max(initial=0):
-        inside = np.flatnonzero((lengths >= least) & (lengths < 2 * least))
-        last = min(64, least * 3 // 2)
-        steps = np.array([np.sort(random.choice(last, SAMPLED, replace=False)) for _ in range(WALKS)])
-        if len(inside):
-            found = [walk_keys(words, first[inside], w, s) for w, s in enumerate(steps)]
-            order = [np.argsort(k, kind="stable") for k in found]
-            bands.append(Band(least, steps, [k[o] for k, o in zip(found, order, strict=True)],
-                              [inside[o] for o in order]))
-        least *= 2
+    edits = (EDITS * lengths).astype(np.int64)
+    own = np.zeros(1 << max(16, (8 * len(words)).bit_length()), bool)
+    own[owned(words, np.repeat(np.arange(len(lengths)), lengths + 1), len(own))] = True
+    size, pieces = lengths // (edits + 1), []
+    for length in np.unique(size[lengths >= SHORTEST]).tolist():
+        inside = np.flatnonzero((size == length) & (lengths >= SHORTEST))
+        items = np.repeat(inside, edits[inside] + 1)
+        places = spread(edits[inside] + 1) * length
+        keys = runs_of(words, length)[first[items] + places]
+        order = np.argsort(keys, kind="stable")
+        pieces.append(Pieces(length, keys[order], items[order], places[order]))
     parts = [words[a:a + n] for a, n in zip(first[:-1], lengths, strict=True)]
-    return Passages(np.array(ids, np.int64), parts, seen, bands)
+    return Passages(np.array(ids, np.int64), parts, lengths, edits, own, pieces)
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
@@ -109,35 +113,52 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-def candidates(words: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of windows and the items with which they share a key."""
-    unknown = np.concatenate(([0], np.cumsum(~passages.seen[words & np.uint64(SEEN - 1)])))
-    starts, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for band in passages.bands:
-        # A passage has at most so many words that no item has.
-        last = np.minimum(np.arange(len(words)) + band.least, len(words))
-        hopeful = np.flatnonzero((unknown[last] - unknown[:-1] <= int(EDITS * (2 * band.least - 1)))
-                                 & (words != END))
-        for walk, steps in enumerate(band.steps):
-            keys = walk_keys(words, hopeful, walk, steps) if len(hopeful) else hopeful
-            low = np.searchsorted(band.keys[walk], keys, side="left")
-            count = np.searchsorted(band.keys[walk], keys, side="right") - low
-            starts.append(np.repeat(hopeful, count))
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            items.append(band.items[walk][np.repeat(low, count) + within])
-    return np.concatenate(starts), np.concatenate(items)
+def candidates(words: np.ndarray, first: np.ndarray, passages: Passages) -> np.ndarray:
+    """Text, item, and where the item would begin, of all places that may hold one; sorted."""
+    found = [np.zeros((3, 0), np.int64)]
+    for pieces in passages.pieces:
+        keys = runs_of(words, pieces.length)
+        low = np.searchsorted(pieces.keys, keys, side="left")
+        at = np.flatnonzero(pieces.keys[np.minimum(low, len(pieces.keys) - 1)] == keys)
+        low = low[at]
+        ends = np.cumsum(np.searchsorted(pieces.keys, keys[at], side="right") - low)
+        done = 0
+        while done < len(at):
+            # So many places at once that the words around them fit into memory.
+            before = ends[done - 1] if done else 0
+            most = max(1, WORDS_AT_ONCE // int(2 * passages.lengths.max()))
+            stop = max(done + 1, int(np.searchsorted(ends, before + most, side="right")))
+            count = np.diff(ends[done:stop], prepend=before)
+            piece = np.repeat(low[done:stop], count) + spread(count)
+            place, items = np.repeat(at[done:stop], count), pieces.items[piece]
+            texts = np.searchsorted(first, place, side="right") - 1
+            rows = np.stack((texts, items, place - pieces.places[piece]))
+            found.append(rows[:, holds_enough(words, first, rows, passages)])
+            done = stop
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def holds_enough(words: np.ndarray, first: np.ndarray, rows: np.ndarray,
+                 passages: Passages) -> np.ndarray:
+    """Whether the words around each candidate include as many of the item's as a copy must."""
+    texts, items, starts = rows
+    n, edits = passages.lengths[items], passages.edits[items]
+    begin = np.maximum(starts - edits, first[texts])
+    size = np.minimum(starts + n + edits, first[texts + 1] - 1) - begin
+    around = words[np.repeat(begin, size) + spread(size)]
+    own = passages.own[owned(around, np.repeat(items, size), len(passages.own))]
+    sums = np.concatenate(([0], np.cumsum(own)))
+    ends = np.cumsum(size)
+    return sums[ends] - sums[ends - size] >= n - edits
 
 
 def leaks_in(column: pa.Array, passages: Passages) -> Iterator[tuple[int, int, int]]:
     """Text, item and edits of every item that stands in one of the texts."""
     words, first = with_ends(column)
-    starts, items = candidates(words, passages)
-    texts = np.searchsorted(first, starts, side="right") - 1
-    lengths = np.array([len(w) for w in passages.words], np.int64)
+    lengths = passages.lengths
     # Windows of one item that begin close together lie in one stretch of text.
-    order = np.unique(np.stack((texts, items, starts)), axis=1)
     stretches: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
-    for text, item, start in order.T.tolist():
+    for text, item, start in candidates(words, first, passages).T.tolist():
         found = stretches[text, item]
         if found and start - found[-1][1] <= lengths[item]:
             found[-1][1] = start
@@ -145,7 +166,7 @@ def leaks_in(column: pa.Array, passages: Passages) -> Iterator[tuple[int, int, i
             found.append([start, start])
     for (text, item), found in stretches.items():
         n = int(lengths[item])
-        spare = int(EDITS * n)
+        spare = int(passages.edits[item])
         edits = min(edit_distance(passages.words[item], words[
             max(a - spare, first[text]):min(b + n + spare, first[text + 1] - 1)]) for a, b in found)
         if edits <= spare:
