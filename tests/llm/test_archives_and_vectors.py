@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from usagelens.llm import vectors, warc
@@ -54,3 +55,21 @@ def test_vector_links_match_brute_force(spark):
     assert (got <= links.sum(axis=1)).all() and got.sum() >= 0.9 * links.sum()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(rows), len(rows) + len(odd)))
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
+
+
+@pytest.mark.parametrize("common", [0, 0.7, 0.9])
+def test_index_finds_pairs_of_vectors_with_a_common_direction(common):
+    r = np.random.default_rng(3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1)[:, None]
+
+    rows = unit(r.normal(size=(6_000, 32))) * np.sqrt(1 - common ** 2)
+    rows[:, 0] += common
+    rows = unit(rows)
+    index = vectors.learn(rows[:4_000], 100_000, 0.95)
+    one = rows[4_000:]
+    across = r.normal(size=one.shape)
+    across = unit(across - (across * one).sum(axis=1)[:, None] * one)
+    other = 0.95 * one + np.sqrt(1 - 0.95 ** 2) * across
+    assert (index.codes(one) == index.codes(other)).any(axis=1).mean() >= 0.96

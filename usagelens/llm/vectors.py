@@ -24,7 +24,9 @@ from usagelens.llm.workers import map_batches
 SAMPLE = 20_000  # vectors from which the rotations are learned, about
 ROUNDS = 30
 BUCKET = 16  # vectors that an even spread would put into one bucket
-RECALL = 0.98  # of pairs exactly at the threshold, if their bits differed independently
+RECALL = 0.98  # of pairs exactly at the threshold
+PAIRS = 4_000  # by which the recall is measured
+MOST_TABLES = 128  # if more were needed, their buckets become larger instead
 UNIT = 1_000  # vectors of a bucket that are compared at once with as many others
 
 
@@ -46,27 +48,66 @@ class HammingIndex:
         return bits @ (1 << np.arange(self.width, dtype=np.int64))
 
 
+def at_threshold(sample: np.ndarray, least_cosine: float,
+                 random: np.random.Generator) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Some of the unit vectors, and partners at exactly ``least_cosine`` from each.
+
+    The first partners lie in any direction, the second ones towards another vector of the
+    sample, as differences between real vectors often follow the directions in which all vary.
+    """
+    left = sample[random.integers(len(sample), size=PAIRS)]
+    partners = []
+    for towards in (random.normal(size=left.shape), sample[random.integers(len(sample), size=PAIRS)]):
+        across = towards - (towards * left).sum(axis=1, keepdims=True) * left
+        length = np.sqrt((across * across).sum(axis=1, keepdims=True))
+        across = np.where(length > 1e-6, across / np.maximum(length, 1e-6), 0)
+        partners.append(least_cosine * left + math.sqrt(1 - least_cosine ** 2) * across)
+    return left, partners
+
+
 def learn(sample: np.ndarray, count: int, least_cosine: float) -> HammingIndex:
     """Learn rotations for an index of ``count`` vectors from unit vectors.
 
-    The width of a table grows with the logarithm of the count, and the number of tables with the
-    chance that a pair at the threshold differs within one.
+    The width of a table grows with the logarithm of the count. There are at least as many tables
+    as vectors around the origin need. More are added until enough pairs at the threshold agree
+    in one: the closer the vectors lie to their mean, the more often the bits of such pairs differ.
     """
     width = max(8, math.ceil(math.log2(max(count, 2) / BUCKET)))
-    same = (1 - math.acos(least_cosine) / math.pi) ** width
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - same))
     mean = sample.mean(axis=0)
     centred, random = sample - mean, np.random.default_rng(7)
+    left, partners = at_threshold(sample, least_cosine, np.random.default_rng(8))
     size = sample.shape[1]
     columns: list[np.ndarray] = []
-    while len(columns) < width * tables:
-        rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
-        for _ in range(ROUNDS):
-            # The codes nearest to the rotated vectors, then the rotation nearest to the codes.
-            u, _, v = np.linalg.svd(np.sign(centred @ rotation).T @ centred)
-            rotation = (u @ v).T
-        columns.extend(rotation.T[random.permutation(size)])
-    return HammingIndex(mean, np.array(columns[:width * tables]).T, width)
+    while True:
+        while len(columns) < width:
+            columns.extend(learned_rotation(centred, random).T[random.permutation(size)])
+        same = (1 - math.acos(least_cosine) / math.pi) ** width
+        least = min(math.ceil(math.log(1 - RECALL) / math.log(1 - same)), MOST_TABLES)
+        tables = min(len(columns) // width, MOST_TABLES)
+        index = HammingIndex(mean, np.array(columns[:width * tables]).T, width)
+        codes = index.codes(left)
+        found = np.min([np.logical_or.accumulate(codes == index.codes(p), axis=1).mean(axis=0)
+                        for p in partners], axis=0)
+        if found[-1] >= RECALL and tables >= least:
+            tables = max(int(np.argmax(found >= RECALL)) + 1, least)
+            return HammingIndex(mean, index.projections[:, :width * tables], width)
+        if tables < MOST_TABLES:
+            columns.extend(learned_rotation(centred, random).T[random.permutation(size)])
+        elif width > 1:
+            width -= 1
+        else:
+            return index
+
+
+def learned_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A rotation after which the signs of the vectors lie close to them, from a random start."""
+    size = centred.shape[1]
+    rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
+    for _ in range(ROUNDS):
+        # The codes nearest to the rotated vectors, then the rotation nearest to the codes.
+        u, _, v = np.linalg.svd(np.sign(centred @ rotation).T @ centred)
+        rotation = (u @ v).T
+    return rotation
 
 
 def matrix(column: pa.Array) -> np.ndarray:
