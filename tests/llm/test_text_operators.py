@@ -142,6 +142,26 @@ def test_licences_are_stated_or_inherited(spark):
         None: (None, None)}
 
 
+def test_licence_headers_texts_and_tags(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.\nimport os\n")
+    grant = ("Copyright (c) 2020 A. Person\n\nPermission is hereby granted, free of charge, to any person "
+             "obtaining a copy\nof this software and associated documentation files (the \"Software\"), to "
+             "deal\nin the Software without restriction, including without limitation the rights\nto use, "
+             "copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software.\n")
+    files = spark.createDataFrame([
+        ("a/3.py", header.format(3)), ("a/2.py", header.format(2)), ("b/LICENSE", grant), ("b/c/d.txt", "text"),
+        ("a/tag.c", "/* SPDX-License-Identifier: MIT */"),
+        ("a/tags.c", "// SPDX-License-Identifier: GPL-2.0-only OR Apache-2.0\nint x;")], "path string, text string")
+    found = {r.path: (r.licence, r.stated_in) for r in licences.scan(files).collect()}
+    assert found == {
+        "a/3.py": ("GPL-3.0", "a/3.py"), "a/2.py": ("GPL-2.0", "a/2.py"), "b/LICENSE": ("MIT", "b/LICENSE"),
+        "b/c/d.txt": ("MIT", "b/LICENSE"), "a/tag.c": ("MIT", "a/tag.c"),
+        "a/tags.c": ("GPL-2.0 OR Apache-2.0", "a/tags.c")}
+
+
 def shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
     return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
