@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import jaccard, language, leaks, lines, secrets, tokenize, toxicity, vectors, warc
+from usagelens.llm import (
+    jaccard,
+    language,
+    leaks,
+    lines,
+    quantise,
+    secrets,
+    tokenize,
+    toxicity,
+    urls,
+    vectors,
+    warc,
+)
 from usagelens.llm.store import read_table
 from usagelens.llm.vocabulary import Vocabulary
 from usagelens.session import new_run_dir
@@ -86,3 +98,18 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without lines that an earlier document or line already has."""
     return lines.deduplicate(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_removed", "text")
+
+
+# Sites whose pages a crawl keeps or drops whatever their URLs look like.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block the URL of every page, by site rules and then by what it looks like."""
+    model = urls.fit(urls.labelled_urls(spark))
+    return urls.judge(read_table(spark, data_dir, "pages"), model, SITE_RULES)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codes of shared codebooks, with the error this makes."""
+    return quantise.compress(read_table(spark, data_dir, "embeddings"))
