@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["usage_log", "legacy_entries", "submissions", "edit_requests", "delete_requests",
-          "duplicate_requests", "app_settings"]
+          "duplicate_requests", "app_settings", "log_arrivals", "entry_changes", "draft_changes"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

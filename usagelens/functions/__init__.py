@@ -10,6 +10,7 @@ from usagelens.functions.text import (
     strip_ws,
 )
 from usagelens.functions.timestamps import (
+    digest_window_end,
     display_date,
     iso_date,
     month_start,
@@ -19,7 +20,8 @@ from usagelens.functions.timestamps import (
 )
 
 __all__ = [
-    "WHITE_SPACE", "decode_task_complexity", "decode_workflow_impact", "display_date",
+    "WHITE_SPACE", "decode_task_complexity", "decode_workflow_impact", "digest_window_end",
+    "display_date",
     "first_selection", "fold", "is_blank", "iso_date", "month_start", "ntz_literal", "parse_ts",
     "same_person", "strip_ws", "week_end",
 ]

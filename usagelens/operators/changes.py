@@ -217,6 +217,41 @@ def delete_entries(entries: DataFrame, delete_requests: DataFrame) -> tuple[Data
     return entries.select(*ENTRY_COLUMNS).join(gone, "entry_id", "left_anti"), outcomes
 
 
+# ---- requests overtaken by other changes -------------------------------------------------
+
+def stale_requests(edit_requests: DataFrame, delete_requests: DataFrame, changes: DataFrame,
+                   as_of: str) -> DataFrame:
+    """Pending requests whose entry was changed after the request and before ``as_of``.
+
+    Requests and changes of an entry are put into one sequence, latest first, and the changes
+    are counted along it, so no request is paired with every change. At equal times the request
+    comes first: a change at that very moment is no later one.
+
+    Returns ``kind``, ``req_id`` and ``entry_id`` with the number of later changes and the last
+    one (ties: the largest ``change_id``). Requests or changes without a time never match.
+    """
+    from usagelens.functions import ntz_literal
+
+    null = F.lit(None)
+    requests = [r.where("requested_at IS NOT NULL").select(
+        F.lit(kind).alias("kind"), "req_id", "entry_id", F.col("requested_at").alias("at"),
+        null.cast("bigint").alias("change_id"), null.cast("string").alias("change"))
+        for kind, r in (("edit", edit_requests), ("delete", delete_requests))]
+    done = changes.where(F.col("changed_at") < ntz_literal(as_of)).select(
+        null.cast("string").alias("kind"), null.cast("bigint").alias("req_id"), "entry_id",
+        F.col("changed_at").alias("at"), "change_id", "change")
+    later = (Window.partitionBy("entry_id")
+             .orderBy(F.desc("at"), F.col("kind").isNull(), F.desc("change_id"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.first(F.when(F.col("kind").isNull(), F.struct("change", "at")), ignorenulls=True)
+    return (requests[0].unionByName(requests[1]).unionByName(done).where("entry_id IS NOT NULL")
+            .withColumns({"n_changes": F.count(F.when(F.col("kind").isNull(), 1)).over(later),
+                          "_last": last.over(later)})
+            .where("kind IS NOT NULL AND n_changes > 0")
+            .select("kind", "req_id", "entry_id", "n_changes", F.col("_last.change").alias("last_change"),
+                    F.col("_last.at").alias("last_changed_at")))
+
+
 # ---- configured choices and duplicates ---------------------------------------------------
 
 # Settings holding the comma-separated choice lists, and the kind each one defines.
@@ -282,12 +317,14 @@ def vocabulary_drift(entries: DataFrame, choices: DataFrame) -> DataFrame:
                     F.coalesce("near_choice", F.lit(False)).alias("near_choice")))
 
 
-def duplicate_entries(entries: DataFrame, duplicate_requests: DataFrame,
-                      choices: DataFrame) -> DataFrame:
+def duplicate_entries(entries: DataFrame, duplicate_requests: DataFrame, choices: DataFrame,
+                      draft_changes: DataFrame | None = None) -> DataFrame:
     """Every duplicate request with its status and draft; created drafts are new entries.
 
     Ownership here is exact (the actor equals the source's stored name). Selections outside
-    the configured choices are blanked, so such a draft fails validation.
+    the configured choices are blanked, so such a draft fails validation, unless its user
+    changed it: ``draft_changes`` holds new values by ``req_id``, NULL where a field stays as
+    copied. These are taken as typed, and validation sees the changed draft.
     """
     source = (entries.select(*ENTRY_COLUMNS)
               .join(duplicate_requests.select("entry_id").where(F.col("entry_id").isNotNull()),
@@ -299,10 +336,16 @@ def duplicate_entries(entries: DataFrame, duplicate_requests: DataFrame,
         "req_id", "new_entry_id", "actor", "requested_at",
         F.coalesce("_exists", F.lit(False)).alias("_exists"),
         *[F.col(f"_src_{c}").alias(c) for c in EDITABLE_COLUMNS])
-    drafts = conform_to_choices(drafts, choices)
+    drafts = conform_to_choices(drafts, choices).withColumn(
+        "_owner", F.coalesce(F.col("actor") == F.col("name"), F.lit(False)))
+    if draft_changes is not None:
+        typed = draft_changes.select("req_id", *[
+            (F.when(F.col(c).isNotNull(), first_selection(c)) if c in _SELECTIONS else F.col(c))
+            .alias(f"_typed_{c}") for c in EDITABLE_COLUMNS])
+        drafts = drafts.join(typed, "req_id", "left").withColumns(
+            {c: F.coalesce(f"_typed_{c}", c) for c in EDITABLE_COLUMNS})
     drafts = with_validation(drafts)
-    owner = F.coalesce(F.col("actor") == F.col("name"), F.lit(False))
-    status = (F.when(~F.col("_exists"), "unknown_entry").when(~owner, "not_owner")
+    status = (F.when(~F.col("_exists"), "unknown_entry").when(~F.col("_owner"), "not_owner")
               .when(~F.col("is_valid"), "invalid").otherwise("created"))
     drafts = drafts.withColumn("status", status)
     filled = F.col("status").isin("created", "invalid")

@@ -23,21 +23,26 @@ from usagelens.operators import activity as A
 from usagelens.operators import audits as U
 from usagelens.operators import changes as X
 from usagelens.operators import clean as C
+from usagelens.operators import feedback as Fb
 from usagelens.operators import filters as Fl
 from usagelens.operators import metrics as M
 from usagelens.operators import models as Mo
+from usagelens.operators import spellings as Sp
+from usagelens.operators import summaries as Su
 from usagelens.operators import trends as T
 from usagelens.plans import reports as R
 from usagelens.schema import EDITABLE_COLUMNS, ENTRIES, ENTRY9, ENTRY_COLUMNS
-from usagelens.session import new_run_dir, stable_dir
+from usagelens.session import finished_step, new_run_dir, stable_dir
 from usagelens.sources import files as io
 from usagelens.sources import jdbc
-from usagelens.sources.tables import read_table, read_usage_log, table_path
+from usagelens.sources.stored_entries import load_arrivals, load_history, read_stored_entries
+from usagelens.sources.tables import LOG_KIND, LOG_LOCATION, read_table, read_usage_log, table_path
 from usagelens.streaming import ingest as S
 
 DIGEST_AS_OF = "2025-12-29 08:00:00"
 SPAN_START = "2025-07-07 00:00:00"
 SPAN_END = "2025-12-29 00:00:00"
+BACKTEST_START = "2025-12-01 00:00:00"
 SPAN_FIRST_DAY = "2025-07-07"
 SPAN_LAST_DAY = "2025-12-28"
 EXAMPLE_USER = "Maelis Ondragh"
@@ -47,8 +52,13 @@ EXAMPLE_MANAGER = "Tamsa Orrin"
 def entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The canonical entries of a data folder's log, cleaned lazily in the plan.
 
-    With ``columns``, only ``entry_id`` and those columns are read and de-duplicated.
+    With ``columns``, only ``entry_id`` and those columns are read and de-duplicated. If the
+    session's settings name a stored clean log, its entries are read as they are.
     """
+    if spark.conf.get(LOG_KIND, None) == "stored":
+        wanted = [f.name for f in ENTRIES.fields if not columns or f.name in columns]
+        return read_stored_entries(spark, spark.conf.get(LOG_LOCATION)).select(
+            *dict.fromkeys(["entry_id", *wanted]), *(["month"] if columns else []))
     return C.clean_entries(read_usage_log(spark, data_dir), list(columns) or None)
 
 
@@ -205,6 +215,12 @@ def digest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.digest_history(entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration"))
 
 
+def digest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the digest history as it was sent, beside its value with late entries."""
+    return R.digest_restatements(entries(spark, data_dir, "ts", "ai_tool", "purpose", "duration"),
+                                 read_table(spark, data_dir, "log_arrivals"))
+
+
 def digest_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Monday digest for every manager's own entries."""
     e = entries(spark, data_dir, "ts", "manager", "ai_tool", "purpose", "duration")
@@ -300,6 +316,21 @@ def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.approx_top_users(entries(spark, data_dir, "name"), 10)
 
 
+def tool_feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each tool's results and notes apart from those of the whole log."""
+    return Fb.tool_feedback_terms(entries(spark, data_dir, "ai_tool", "result_outcome", "notes"), 10)
+
+
+def usage_over_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, users and median duration per tool over one, four and 13 weeks, from weekly
+    summaries kept for the data folder; a rerun adds only the weeks that aren't stored yet."""
+    home = stable_dir(spark, "usage_over_any_period", *_paths(data_dir, "usage_log"))
+    stored = os.path.join(home, "weekly")
+    new = Su.weekly_summaries(entries(spark, data_dir, "ts", "name", "ai_tool", "duration"))
+    io.append_entries(spark, stored, new, ["tool", "week_end"])
+    return Su.usage_over_periods(spark.read.schema(new.schema).parquet(stored), [1, 4, 13])
+
+
 # ---- audits and filters ------------------------------------------------------------------
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +338,12 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.repeated_deliveries(read_usage_log(spark, data_dir))
 
 
+def stale_edit_requests(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF) -> DataFrame:
+    """Pending edit and delete requests whose entry was changed since, up to the batch's time."""
+    return X.stale_requests(*[read_table(spark, data_dir, t) for t in (
+        "edit_requests", "delete_requests", "entry_changes")], as_of)
+
+
 def identical_content_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries sharing all form fields with another entry, grouped."""
     return U.identical_content_entries(entries(spark, data_dir, *EDITABLE_COLUMNS))
@@ -512,6 +549,44 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return done
 
 
+def submit_duplicated_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit copied drafts with the values their users changed, and append the valid ones to the
+    log segment kept for the data folder (a rerun appends nothing twice)."""
+    home = stable_dir(spark, "submit_duplicated_drafts", *_paths(
+        data_dir, "usage_log", "duplicate_requests", "draft_changes", "app_settings"))
+    outcomes = finished_step(spark, home, "outcomes", X.duplicate_entries(
+        C.entry_view(entries(spark, data_dir, *_E9)), _requests(spark, data_dir, "duplicate_requests"),
+        _choices(spark, data_dir), _requests(spark, data_dir, "draft_changes")))
+    io.append_entries(spark, os.path.join(home, "appended"), X.created_duplicates(outcomes))
+    return outcomes
+
+
+def harmonise_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a log in which every user, manager, tool and purpose has one spelling.
+
+    The list of replaced spellings is written first; the new log then only joins that list.
+    """
+    run = new_run_dir(spark, "harmonise_log")
+    spellings = Sp.replaced(Sp.common_spellings(entries(spark, data_dir, *Sp.COLUMNS),
+                                                _choices(spark, data_dir)))
+    io.write_snapshot(spellings, os.path.join(run, "replaced"))
+    log = Sp.harmonise(C.entry_view(entries(spark, data_dir, *_E9)),
+                       _read_back(spark, os.path.join(run, "replaced")))
+    io.write_snapshot(log, os.path.join(run, "log"))
+    return _read_back(spark, os.path.join(run, "log"), ENTRY_COLUMNS)
+
+
+def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored clean log up to date; what each weekly load added to which month.
+
+    The table is kept for the data folder. Point ``spark.usagelens.log.kind`` (``stored``) and
+    ``spark.usagelens.log.location`` at it to run reports from it.
+    """
+    home = stable_dir(spark, "incremental_log_load", *_paths(data_dir, "usage_log", "log_arrivals"))
+    load_arrivals(entries(spark, data_dir), read_table(spark, data_dir, "log_arrivals"), home)
+    return load_history(read_stored_entries(spark, home))
+
+
 def _batch(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     before = C.entry_view(entries(spark, data_dir, *_E9))
     reqs = {n: _requests(spark, data_dir, n) for n in
@@ -601,6 +676,30 @@ def weekly_digest(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF)
     return _read_back(spark, out, ["panel", "key", "value"])
 
 
+def monday_run(spark: SparkSession, data_dir: str, as_of: str = DIGEST_AS_OF,
+               log_kind: str | None = None, log_location: str | None = None,
+               log_url: str | None = None) -> DataFrame:
+    """Apply all pending changes, then compute the general and every manager's figures from the
+    new log.
+
+    The log comes from the named source (``parquet``, ``csv`` or ``jdbc``; see ``read_usage_log``),
+    by default the data folder's table. Every step writes its result into a folder kept for these
+    inputs and this time: the entries that requests name, the new log, an outcome per request, and
+    the figures. A run that starts again after a stop goes on with the first unfinished step.
+    """
+    tables = ("submissions", "edit_requests", "delete_requests", "duplicate_requests", "app_settings")
+    log = C.entry_view(C.clean_entries(read_usage_log(spark, data_dir, log_kind, log_location, log_url), list(_E9)))
+    source = [] if log_kind == "jdbc" else [log_location or table_path(data_dir, "usage_log")]
+    home = stable_dir(spark, os.path.join("monday_run", as_of.replace(":", "").replace(" ", "T"),
+                                          str(log_kind), str(log_location).replace("/", "_").replace(":", "_")),
+                      *source, *_paths(data_dir, *tables))
+    requests = [_requests(spark, data_dir, t) for t in tables[:4]]
+    named = finished_step(spark, home, "named_entries", X.named_entries(log, *requests[1:]))
+    parts = X.apply_change_batch(log, *requests, _choices(spark, data_dir), named=named)
+    done = {name: finished_step(spark, home, name, part) for name, part in parts.items()}
+    return finished_step(spark, home, "figures", R.monday_figures(done["log"], as_of))
+
+
 # ---- streams -----------------------------------------------------------------------------
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -655,8 +754,12 @@ def purpose_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_entries_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per tool forecast for the four weeks after the span."""
-    e = entries(spark, data_dir, "ts", "ai_tool")
-    return Mo.weekly_entries_forecast(e, SPAN_START, SPAN_END)
+    return Mo.weekly_entries_forecast(entries(spark, data_dir, "ts", "ai_tool"), SPAN_END)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accurate the forecast would have been over the last four weeks of the span."""
+    return Mo.forecast_backtest(entries(spark, data_dir, "ts", "ai_tool"), BACKTEST_START)
 
 
 def user_tool_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.functions import iso_date, ntz_literal, week_end
+from usagelens.functions import digest_window_end, iso_date, month_start, ntz_literal, week_end
 from usagelens.operators.metrics import mean_of
 from usagelens.operators.trends import in_period
 
@@ -145,54 +145,67 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
     return keyed.unionByName(calendars)
 
 
-def _bundle(entries: DataFrame, by: Sequence[str], with_share: bool) -> DataFrame:
+def _bundle(entries: DataFrame, by: Sequence[str], with_share: bool,
+            values: dict[str, Column] | None = None) -> DataFrame:
     """The statistics bundle per value of ``by`` (or once): totals, tool figures, purposes.
 
     One grouping-sets aggregate computes the three levels; the purpose share divides by the
     scope's count of entries with a purpose, read from the same aggregate through a window
     per scope over the aggregated rows.
+
+    ``values`` names several states of the entries to report side by side, each with the condition
+    for an entry to count in it. Every state gets a column, NULL where a bundle of its entries
+    alone would lack the row. By default, all entries count in one column, ``value``.
     """
     by = list(by)
+    states = values or {"value": F.lit(True)}
     dims = ["ai_tool", "purpose"]
     sets = [[*by], [*by, "ai_tool"], [*by, "purpose"]]
-    agg = entries.groupingSets([[F.col(c) for c in s] for s in sets], *by, *dims).agg(
+    flagged = entries.select(*by, *dims, "duration", *[c.alias(f"_in_{v}") for v, c in states.items()])
+
+    def counted(state: str, column: str) -> Column:
+        return F.when(F.col(f"_in_{state}"), F.col(column))
+
+    agg = flagged.groupingSets([[F.col(c) for c in s] for s in sets], *by, *dims).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("duration").alias("_n"),
-        F.sum("duration").alias("_s"),
-        F.count("purpose").alias("_with_purpose"),
-    )
+        *[a for v in states for a in (
+            F.count(counted(v, f"_in_{v}")).alias(f"_rows_{v}"),
+            F.count(counted(v, "duration")).alias(f"_n_{v}"),
+            F.sum(counted(v, "duration")).alias(f"_s_{v}"),
+            F.count(counted(v, "purpose")).alias(f"_with_purpose_{v}"))])
     total_gid, tool_gid, purpose_gid = _gid([], dims), _gid(["ai_tool"], dims), \
         _gid(["purpose"], dims)
-    avg = mean_of("_s", "_n")
+    if with_share:
+        for v in states:
+            total = F.max(F.when(F.col("_gid") == total_gid, F.col(f"_with_purpose_{v}")))
+            agg = agg.withColumn(f"_den_{v}", total.over(Window.partitionBy(*by)) if by
+                                 else agg.agg(total).scalar())
+
+    def row(cond: Column, panel: str, key: Column, figure) -> Column:
+        return F.when(cond, F.struct(
+            F.lit(panel).alias("panel"), key.alias("key"),
+            *[F.when(F.col(f"_rows_{v}") > 0, figure(v)).cast("double").alias(v) for v in states]))
+
+    def mean(v: str) -> Column:
+        return mean_of(f"_s_{v}", f"_n_{v}")
+
     null = F.lit(None).cast("string")
-    kinds = [
-        (F.col("_gid") == total_gid, "total_entries", null, F.col("_rows")),
-        (F.col("_gid") == total_gid, "avg_duration", null, avg),
-        ((F.col("_gid") == tool_gid) & F.col("ai_tool").isNotNull(),
-         "avg_duration_per_tool", F.col("ai_tool"), avg),
-        ((F.col("_gid") == tool_gid) & F.col("ai_tool").isNotNull(),
-         "total_duration_per_tool", F.col("ai_tool"), F.coalesce(F.col("_s"), F.lit(0))),
-        ((F.col("_gid") == purpose_gid) & F.col("purpose").isNotNull(),
-         "purpose_distribution", F.col("purpose"), F.col("_rows")),
+    total = F.col("_gid") == total_gid
+    tool = (F.col("_gid") == tool_gid) & F.col("ai_tool").isNotNull()
+    purpose = (F.col("_gid") == purpose_gid) & F.col("purpose").isNotNull()
+    rows = [
+        row(total, "total_entries", null, lambda v: F.col(f"_rows_{v}")),
+        row(total, "avg_duration", null, mean),
+        row(tool, "avg_duration_per_tool", F.col("ai_tool"), mean),
+        row(tool, "total_duration_per_tool", F.col("ai_tool"),
+            lambda v: F.coalesce(F.col(f"_s_{v}"), F.lit(0))),
+        row(purpose, "purpose_distribution", F.col("purpose"), lambda v: F.col(f"_rows_{v}")),
     ]
     if with_share:
-        denom = F.max(F.when(F.col("_gid") == total_gid, F.col("_with_purpose"))).over(
-            Window.partitionBy(*by)) if by else None
-        if by:
-            agg = agg.withColumn("_den", denom)
-        else:
-            agg = agg.withColumn("_den", agg.where(F.col("_gid") == total_gid)
-                                 .agg(F.max("_with_purpose")).scalar())
-        kinds.append(((F.col("_gid") == purpose_gid) & F.col("purpose").isNotNull(),
-                      "purpose_share", F.col("purpose"),
-                      F.col("_rows") * F.lit(100.0) / F.col("_den")))
-    structs = [F.when(cond, F.struct(F.lit(p).alias("panel"), k.alias("key"),
-                                     v.cast("double").alias("value")))
-               for cond, p, k, v in kinds]
-    return (agg.select(*by, F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull()))
-                       .alias("_r"))
-            .select(*by, "_r.panel", "_r.key", "_r.value"))
+        rows.append(row(purpose, "purpose_share", F.col("purpose"),
+                        lambda v: F.col(f"_rows_{v}") * F.lit(100.0) / F.col(f"_den_{v}")))
+    return (agg.select(*by, F.explode(F.filter(F.array(*rows), lambda r: r.isNotNull())).alias("_r"))
+            .select(*by, "_r.panel", "_r.key", *[f"_r.{v}" for v in states]))
 
 
 def basic_stats(entries: DataFrame) -> DataFrame:
@@ -203,8 +216,10 @@ def basic_stats(entries: DataFrame) -> DataFrame:
 def last_n_days(entries: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     """Entries with ``ts >= as_of - days``: inclusive, not aligned to midnight, no upper
     bound. NULL timestamps are dropped. The bound folds to a constant that reaches the scan
-    when ``ts`` is stored typed."""
+    when ``ts`` is stored typed, and whole months are skipped in a table divided by ``month``."""
     cutoff = ntz_literal(as_of) - F.make_dt_interval(F.lit(days))
+    if "month" in entries.columns:
+        entries = entries.where(F.col("month") >= month_start(cutoff))
     return entries.where(F.col("ts") >= cutoff)
 
 
@@ -220,17 +235,34 @@ def digest_by(entries: DataFrame, scope_col: str, as_of: str, days: int = 7) ->
             .select("scope", "panel", "key", "value"))
 
 
-def digest_window_end(ts: Column | str, hour: int = 8) -> Column:
-    """End of the weekly window holding ``ts``: windows run from a Monday ``hour``:00 to the
-    next, half open, and are named by their end."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    shift = F.make_dt_interval(F.lit(0), F.lit(hour))
-    return F.date_trunc("week", ts - shift) + F.make_dt_interval(F.lit(7), F.lit(hour))
+def _by_digest_window(entries: DataFrame, hour: int) -> DataFrame:
+    return (entries.where(F.col("ts").isNotNull())
+            .withColumn("window_end", digest_window_end("ts", hour).cast("timestamp_ntz")))
 
 
 def digest_history(entries: DataFrame, hour: int = 8) -> DataFrame:
     """The weekly digest of every Monday run in the log's history, in one pass."""
-    windowed = (entries.where(F.col("ts").isNotNull())
-                .withColumn("window_end", digest_window_end("ts", hour).cast("timestamp_ntz")))
-    return (_bundle(windowed, ["window_end"], with_share=True)
+    return (_bundle(_by_digest_window(entries, hour), ["window_end"], with_share=True)
             .select("window_end", "panel", "key", "value"))
+
+
+def digest_restatements(entries: DataFrame, arrivals: DataFrame, hour: int = 8) -> DataFrame:
+    """Every figure of the digest history as it was sent, and as it is with late entries.
+
+    ``sent_value`` counts the entries whose first arrival (``entry_id, arrived_at``) lies before
+    the window's end, ``final_value`` all of them. Entries without an arrival count in the latter
+    only. Both come from one aggregate, so a late entry can't shift a figure between the two.
+    """
+    first = arrivals.groupBy("entry_id").agg(F.min("arrived_at").alias("_first"))
+    known = _by_digest_window(entries, hour).join(first, "entry_id", "left")
+    in_time = F.coalesce(F.col("_first") < F.col("window_end"), F.lit(False))
+    return (_bundle(known, ["window_end"], with_share=True,
+                    values={"sent_value": in_time, "final_value": F.lit(True)})
+            .select("window_end", "panel", "key", "sent_value", "final_value"))
+
+
+def monday_figures(log: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """The digest over all recent entries (``scope`` NULL) and over those of every manager."""
+    overall = weekly_digest(log, as_of, days).select(
+        F.lit(None).cast("string").alias("scope"), "panel", "key", "value")
+    return overall.unionByName(digest_by(log, "manager", as_of, days))

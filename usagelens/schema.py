@@ -51,6 +51,18 @@ DUPLICATE_REQUESTS = _struct(
     ("req_id", _L), ("entry_id", _L), ("new_entry_id", _L), ("actor", _S), ("requested_at", _TS),
 )
 
+# When each stored row was delivered; an entry delivered twice has two rows.
+LOG_ARRIVALS = _struct(("arrival_seq", _L), ("entry_id", _L), ("arrived_at", _TS))
+
+# Edits and deletions already carried out on stored entries.
+ENTRY_CHANGES = _struct(("change_id", _L), ("entry_id", _L), ("change", _S), ("changed_at", _TS))
+
+# The fields a user changed in a copied draft before submitting it; NULL means left as copied.
+DRAFT_CHANGES = _struct(
+    ("req_id", _L), ("name", _S), ("manager", _SEL), ("ai_tool", _SEL), ("purpose", _SEL),
+    ("duration", _L), ("result_outcome", _S), ("notes", _S),
+)
+
 APP_SETTINGS = _struct(("var_name", _S), ("var_value", _S))
 
 # The canonical entry table: the stored log with a parsed timestamp and decoded legacy codes.
@@ -91,4 +103,7 @@ TABLE_SCHEMAS = {
     "delete_requests": DELETE_REQUESTS,
     "duplicate_requests": DUPLICATE_REQUESTS,
     "app_settings": APP_SETTINGS,
+    "log_arrivals": LOG_ARRIVALS,
+    "entry_changes": ENTRY_CHANGES,
+    "draft_changes": DRAFT_CHANGES,
 }

@@ -11,7 +11,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: wall-clock timestamps read the same everywhere, adaptive
 # execution coalesces small shuffles and splits skewed partitions at run time.
@@ -99,3 +99,21 @@ def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     key = f"{STATE_VERSION}\n{input_identity(spark, *inputs)}"
     digest = hashlib.sha256(key.encode()).hexdigest()
     return os.path.join(work_root(spark), "usagelens", job, digest[:20])
+
+
+def finished_step(spark: SparkSession, home: str, name: str, result: DataFrame) -> DataFrame:
+    """The stored result of one step of a job that may be stopped and started again.
+
+    Writes ``result`` into a folder of its own below ``home`` and reads it back. A later run finds
+    the finished table and doesn't compute it again. What a stopped run left has no success marker
+    and is passed over; such folders are never removed here.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(home, name, "*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found:
+        path = min(f.getPath().getParent().toString() for f in found)
+    else:
+        path = os.path.join(home, name, uuid.uuid4().hex)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)

@@ -107,7 +107,8 @@ def write_month_partitioned(entries: DataFrame, path: str) -> str:
     return write_snapshot(entries.withColumn("month", month_start("ts")), path, ["month"])
 
 
-def append_entries(spark: SparkSession, table: str, new: DataFrame, key: str = "entry_id") -> int:
+def append_entries(spark: SparkSession, table: str, new: DataFrame,
+                   key: str | list[str] = "entry_id") -> int:
     """Append rows whose ``key`` the table at ``table`` lacks; returns the number appended.
 
     Appending only missing keys makes a rerun after a stop append nothing twice: an
@@ -115,7 +116,7 @@ def append_entries(spark: SparkSession, table: str, new: DataFrame, key: str = "
     """
     refuse_input_target(new, table)
     if _exists(spark, table):
-        present = spark.read.schema(new.schema).parquet(table).select(key)
+        present = spark.read.schema(new.schema).parquet(table).select(*([key] if isinstance(key, str) else key))
         new = new.join(present, key, "left_anti")
     new = new.persist()
     try:
