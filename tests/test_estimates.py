@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from usagelens.functions import week_end
 from usagelens.functions.text import WHITE_SPACE as WS
+from usagelens.operators import models
 from usagelens.operators.models import _label
 from usagelens.plans import jobs
 
@@ -71,30 +75,53 @@ def test_forecast_and_segments_cover_every_tool_and_user(spark, sf001):
 
 
 def test_forecast_equals_a_least_squares_refit(spark, sf001):
-    import datetime as dt
-
-    import numpy as np
-
-    from usagelens.functions import week_end as wk
-
-    e = jobs.entries(spark, sf001, "ts", "ai_tool")
-    span = e.where(F.col("ts").isNotNull() & (F.col("ts") >= jobs.SPAN_START)
-                   & (F.col("ts") < jobs.SPAN_END) & F.col("ai_tool").isNotNull())
-    tool = span.groupBy("ai_tool").count().orderBy(F.desc("count"), "ai_tool").first().ai_tool
-    weeks = {r.w: r.n for r in span.where(F.col("ai_tool") == tool)
-             .groupBy(wk("ts").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    first, last = min(weeks), dt.date(2025, 12, 28)
-    grid = [first + dt.timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
-    y = np.array([weeks.get(d, 0) for d in grid], dtype=float)
-    t = np.arange(len(y), dtype=float)
-    cols = [np.ones_like(t), t] + [(t % 4 == k).astype(float) for k in range(1, 4)]
-    coef, *_ = np.linalg.lstsq(np.column_stack(cols), y, rcond=None)
-    tf = np.arange(len(y), len(y) + 4, dtype=float)
-    want = np.clip(np.column_stack([np.ones_like(tf), tf] + [(tf % 4 == k).astype(float)
-                                                             for k in range(1, 4)]) @ coef, 0, None)
-    got = [r.forecast_entries for r in jobs.weekly_entries_forecast(spark, sf001)
-           .where(F.col("ai_tool") == tool).orderBy("horizon").collect()]
-    assert np.allclose(got, want)
+    end = dt.date(2025, 12, 29)
+    weekly = {}  # (tool, weeks before the end) -> entries
+    for r in jobs.entries(spark, sf001, "ts", "ai_tool").where("ts IS NOT NULL AND ai_tool IS NOT NULL").collect():
+        week = (r.ts.date() - end).days // 7
+        tool = r.ai_tool.strip(WS).lower()
+        if tool and -26 <= week < 0:
+            weekly[tool, week] = weekly.get((tool, week), 0) + 1
+    t = np.arange(min(w for _, w in weekly), 0)
+    y = np.array([sum(n for (_, w), n in weekly.items() if w == k) for k in t], dtype=float)
+    slope, start = np.polyfit(t, y, 1)
+    line = np.maximum(start + slope * t, 0)
+    season = [y[t % 4 == k].sum() / line[t % 4 == k].sum() for k in range(4)]
+    total = [max(start + slope * k, 0) * season[k % 4] for k in range(4)]
+    weight = {k: sum(n * 2 ** (w / 4) for (tool, w), n in weekly.items() if k in (tool, None))
+              for k in {tool for tool, _ in weekly} | {None}}
+    found = {(r.tool, r.horizon): r.forecast_entries for r in jobs.weekly_entries_forecast(spark, sf001).collect()}
+    assert set(found) == {(tool, h) for tool in weight if tool for h in range(1, 5)}
+    assert all(np.isclose(v, weight[tool] / weight[None] * total[h - 1]) for (tool, h), v in found.items())
+
+
+def test_backtest_beats_the_average_of_recent_weeks(spark, sf001):
+    found = {r.tool: r for r in jobs.forecast_backtest(spark, sf001).collect()}
+    first = dt.date(2025, 12, 1)
+    counts = {tool: [0] * 8 for tool in found}  # four weeks before the forecast, then its four
+    for r in jobs.entries(spark, sf001, "ts", "ai_tool").where("ts IS NOT NULL AND ai_tool IS NOT NULL").collect():
+        week = (r.ts.date() - first).days // 7 + 4
+        tool = r.ai_tool.strip(WS).lower()
+        if tool in counts and 0 <= week < 8:
+            counts[tool][week] += 1
+    for tool, n in counts.items():
+        assert found[tool].actual_entries == sum(n[4:])
+        assert np.isclose(found[tool].baseline_error, np.mean([abs(sum(n[:4]) / 4 - x) for x in n[4:]]))
+        assert 4 * found[tool].mean_abs_error >= abs(found[tool].forecast_entries - sum(n[4:])) - 1e-6
+    assert sum(sum(n[4:]) for n in counts.values()) >= 1000
+    assert sum(r.mean_abs_error for r in found.values()) <= sum(r.baseline_error for r in found.values())
+
+
+def test_forecast_without_or_with_hardly_any_history(spark):
+    schema = "ts timestamp_ntz, ai_tool string"
+    end = "2025-12-29 00:00:00"
+    one = spark.createDataFrame([(dt.datetime(2025, 12, 28, 23), "A "), (dt.datetime(2025, 12, 22), "a"),
+                                 (dt.datetime(2001, 1, 1), "old"), (None, "a"), (dt.datetime(2025, 12, 29), "b"),
+                                 (dt.datetime(2025, 12, 23), " ")], schema)
+    found = {(r.tool, r.horizon): r.forecast_entries for r in models.weekly_entries_forecast(one, end).collect()}
+    assert found == {**{("a", h): 2.0 for h in range(1, 5)}, **{("old", h): 0.0 for h in range(1, 5)}}
+    assert models.weekly_entries_forecast(one.limit(0), end).count() == 0
+    assert models.forecast_backtest(one.limit(0), end).count() == 0
 
 
 def test_segment_features_are_plain_shares(spark, sf0001):

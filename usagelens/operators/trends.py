@@ -1,19 +1,15 @@
 """Daily and weekly series with gaps filled from each scope's own calendar.
 
-A calendar runs from a scope's first to its last day (or week) with data. It is built from
-the aggregate, never from raw rows: after grouping by scope and day, each scope's days are
-gathered into one map (at most one element per calendar day, however many rows the scope
-has), and the full sequence of days is generated from it and exploded. No join is needed.
-A lookup scans the scope's map, so its cost grows with the scope's span in days (bounded by
-the calendar, not by the data); generated code keeps it cheaper here than an interpreted
-merge of sorted arrays.
+A calendar runs from a scope's first to its last day (or week) with data. Gaps are filled on the
+aggregate, never on raw rows: every day knows the scope's next day with data, and adds the empty
+days up to it. That takes one window over the aggregated days, and no calendar table or join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import ntz_literal, week_end
@@ -30,23 +26,20 @@ def in_period(ts: Column | str, start: str | None = None, end: str | None = None
     return cond
 
 
+def with_gap(start: Column, next_start: Column, step_days: int) -> Column:
+    """The period at ``start`` and the empty ones before ``next_start`` (the next with data, or NULL)."""
+    last = F.coalesce(F.date_sub(next_start, step_days), start)
+    return F.sequence(start, last, F.make_dt_interval(F.lit(step_days)))
+
+
 def _fill(agg: DataFrame, by: Sequence[str], period: str, step_days: int,
           values: dict[str, Column]) -> DataFrame:
-    """Explode each scope's calendar and look its values up, ``values`` giving the defaults."""
-    by = list(by)
-    grouped = agg.groupBy(*by) if by else agg.groupBy()
-    packed = grouped.agg(
-        F.min(period).alias("_lo"), F.max(period).alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct(
-            F.col(period), F.struct(*[F.col(c) for c in values])))).alias("_m"))
-    days = packed.select(
-        *by, "_m",
-        F.explode(F.sequence("_lo", "_hi", F.make_dt_interval(F.lit(step_days))))
-        .alias(period))
-    looked = F.try_element_at(F.col("_m"), F.col(period))
-    return days.select(*by, period, *[
-        (F.coalesce(looked[c], default) if default is not None else looked[c]).alias(c)
-        for c, default in values.items()])
+    """Add each scope's empty periods, ``values`` giving what their columns hold."""
+    following = F.lead(period).over(Window.partitionBy(*by).orderBy(period))
+    periods = agg.withColumn("_next", following).select(
+        *by, *values, F.posexplode(with_gap(F.col(period), F.col("_next"), step_days)).alias("_gap", period))
+    return periods.select(*by, period, *[
+        F.when(F.col("_gap") == 0, F.col(c)).otherwise(empty).alias(c) for c, empty in values.items()])
 
 
 def daily_counts(entries: DataFrame, by: Sequence[str] = (), start: str | None = None,
@@ -74,7 +67,7 @@ def weekly_avg_duration(entries: DataFrame, by: Sequence[str] = (), start: str |
         cond = cond & F.col(c).isNotNull()
     agg = (entries.where(cond).groupBy(*by, week_end("ts").alias("week_end"))
            .agg(F.sum("duration").alias("_s"), F.count("duration").alias("_n")))
-    filled = _fill(agg, by, "week_end", 7, {"_s": None, "_n": None})
+    filled = _fill(agg, by, "week_end", 7, {"_s": F.lit(None), "_n": F.lit(0)})
     return filled.select(*by, "week_end",
                          F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n"))
                          .alias("avg_duration"))

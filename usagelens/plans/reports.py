@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions import digest_window_end, iso_date, month_start, ntz_literal, week_end
 from usagelens.operators.metrics import mean_of
-from usagelens.operators.trends import in_period
+from usagelens.operators.trends import in_period, with_gap
 
 _DIMS = ["purpose", "ai_tool", "manager", "day", "week_end"]
 
@@ -46,12 +46,6 @@ def _panel(cond: Column, panel: str, key1: Column | None, key2: Column | None,
         for m, v in metrics.items()]
 
 
-def _explode_rows(df: DataFrame, structs: list[Column], *keep: str) -> DataFrame:
-    return (df.select(*keep, F.explode(F.filter(F.array(*structs), lambda r: r.isNotNull()))
-                      .alias("_r"))
-            .select(*keep, "_r.panel", "_r.key1", "_r.key2", "_r.metric", "_r.value"))
-
-
 def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool = True,
               start: str | None = None, end: str | None = None) -> DataFrame:
     """The dashboard panels for the whole log or for every value of ``scope_col`` at once.
@@ -60,9 +54,8 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
     insights), each over the scope's own entries. Time panels use entries with a timestamp
     in ``[start, end)``, and each scope's calendar spans its own first to last day or week.
 
-    The plan reads the aggregate twice and never filters it first, so both readers share one
-    scan and one shuffle: a projection emits the keyed panels row by row, and one aggregate
-    per scope gathers its days and weeks (one element per calendar day) for gap filling.
+    Everything comes from one aggregate. A window over its rows tells each day and week the next
+    one with data, so that its row also yields the empty ones in between.
     """
     scope = F.col(scope_col) if scope_col else F.lit("all")
     base = entries.where(F.col(scope_col).isNotNull()) if scope_col else entries
@@ -108,41 +101,25 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
                    {"n_tasks": F.col("_n"), "avg_duration": avg})
             + _panel(is_set(["purpose"]), "purpose_insights", F.col("purpose"), None,
                      {"n_tasks": F.col("_n"), "avg_duration": avg}))
-    keyed = _explode_rows(agg, structs, "scope")
 
     day_set, week_set = is_set(["day"]), is_set(["week_end"])
-    packed = agg.groupBy("scope").agg(
-        F.min(F.when(day_set, F.col("day"))).alias("_d0"),
-        F.max(F.when(day_set, F.col("day"))).alias("_d1"),
-        F.map_from_entries(F.collect_list(F.when(day_set, F.struct("day", "_rows"))))
-        .alias("_days"),
-        F.min(F.when(week_set, F.col("week_end"))).alias("_w0"),
-        F.max(F.when(week_set, F.col("week_end"))).alias("_w1"),
-        F.map_from_entries(F.collect_list(F.when(week_set, F.struct(
-            "week_end", F.struct("_s", "_n"))))).alias("_weeks"))
-    one_day, one_week = F.make_dt_interval(F.lit(1)), F.make_dt_interval(F.lit(7))
-    null = F.lit(None).cast("string")
-
-    def day_row(d: Column) -> Column:
-        n = F.coalesce(F.try_element_at(F.col("_days"), d), F.lit(0))
-        return F.struct(F.lit("daily_counts").alias("panel"), iso_date(d).alias("key1"),
-                        null.alias("key2"), F.lit("n_entries").alias("metric"),
-                        n.cast("double").alias("value"))
-
-    def week_row(w: Column) -> Column:
-        looked = F.try_element_at(F.col("_weeks"), w)
-        return F.struct(F.lit("weekly_avg_duration").alias("panel"), iso_date(w).alias("key1"),
-                        null.alias("key2"), F.lit("avg_duration").alias("metric"),
-                        mean_of(looked["_s"], looked["_n"]).alias("value"))
-
-    empty = F.array().cast("array<struct<panel:string,key1:string,key2:string,metric:string,"
-                           "value:double>>")
-    calendar = F.concat(
-        F.coalesce(F.transform(F.sequence("_d0", "_d1", one_day), day_row), empty),
-        F.coalesce(F.transform(F.sequence("_w0", "_w1", one_week), week_row), empty))
-    calendars = (packed.select("scope", F.explode(calendar).alias("_r"))
-                 .select("scope", "_r.panel", "_r.key1", "_r.key2", "_r.metric", "_r.value"))
-    return keyed.unionByName(calendars)
+    period = F.when(day_set, F.col("day")).when(week_set, F.col("week_end"))
+    # Only days and weeks need their neighbours; other keys, which may be many, are spread out.
+    spread = F.when(period.isNull(), F.xxhash64("purpose", "ai_tool", "manager"))
+    following = F.lead(period).over(Window.partitionBy("scope", "_gid", spread).orderBy(period))
+
+    def series(cond: Column, panel: str, start: str, step_days: int, metric: str, value: Column,
+               empty: Column) -> Column:
+        return F.when(cond, F.transform(with_gap(F.col(start), F.col("_next"), step_days), lambda d, i: F.struct(
+            F.lit(panel).alias("panel"), iso_date(d).alias("key1"), F.lit(None).cast("string").alias("key2"),
+            F.lit(metric).alias("metric"), F.when(i == 0, value.cast("double")).otherwise(empty).alias("value"))))
+
+    rows = F.coalesce(
+        series(day_set, "daily_counts", "day", 1, "n_entries", F.col("_rows"), F.lit(0.0)),
+        series(week_set, "weekly_avg_duration", "week_end", 7, "avg_duration", avg, F.lit(None).cast("double")),
+        F.filter(F.array(*structs), lambda r: r.isNotNull()))
+    return (agg.withColumn("_next", following).select("scope", F.explode(rows).alias("_r"))
+            .select("scope", "_r.panel", "_r.key1", "_r.key2", "_r.metric", "_r.value"))
 
 
 def _bundle(entries: DataFrame, by: Sequence[str], with_share: bool,

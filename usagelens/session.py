@@ -87,7 +87,7 @@ def input_identity(spark: SparkSession, *paths: str) -> str:
 
 # Version of the layout of kept state (stream checkpoints, appended segments). Changing what a
 # stream keeps or writes changes this, so old state is never resumed by new code.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:

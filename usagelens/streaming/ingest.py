@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the arriving log and form submissions.
 
-Repeated deliveries are dropped with streaming ``dropDuplicates`` on ``entry_id``. It keeps
-no watermark: a copy may arrive any time later and must still count once, so the state
-holds every id seen (the RocksDB state store keeps it on disk, see ``session``). Late rows
-are never dropped either: aggregates run in complete mode, so an old day or week is updated
-whenever its rows arrive.
+A copy of an entry may arrive any time later and must still count once, so there is no watermark.
+
+- Row outputs drop copies with streaming ``dropDuplicates`` on ``entry_id``, whose state holds
+  every id seen (the RocksDB state store keeps it on disk, see ``session``).
+- Aggregates keep no streaming state. Each micro-batch is compared with the ids that earlier ones
+  stored; as ids grow with time, only files whose range of ids meets the batch's are read. What is
+  left is added to the totals so far, so an old day or week is updated whenever its rows arrive.
 
 Delivery guarantees:
 
@@ -21,16 +23,15 @@ stops; started again from its checkpoint, it resumes where it stopped.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from usagelens.functions import digest_window_end
 from usagelens.operators.changes import stamp_submissions, with_validation
 from usagelens.operators.clean import decode_entries, dedupe_deliveries
-from usagelens.plans.reports import digest_window_end
 from usagelens.schema import ENTRIES, ENTRY_COLUMNS, SUBMISSIONS, USAGE_LOG
 
 
@@ -116,42 +117,56 @@ def read_accepted(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- aggregate outputs -------------------------------------------------------------------
 
-def _snapshot_sink(out_dir: str):
-    """A micro-batch writer of complete snapshots into fresh folders.
+def _totals_sink(out_dir: str, keys: list[str], totals: dict[str, Column], schema: str):
+    """A micro-batch writer that adds new entries to the totals of all earlier batches.
 
-    Each new snapshot supersedes the earlier ones, so once it is written, the older
-    snapshots this same run wrote are removed; folders of other runs are left alone.
+    Each batch writes the ids it counted and a complete snapshot of the totals, both into fresh
+    folders named by its number. A retried batch starts from the batches before it, so it counts
+    nothing twice. Once a snapshot is written, the older ones this same run wrote are removed;
+    folders of other runs are left alone.
     """
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = os.path.join(out_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex}")
-        batch.write.mode("errorifexists").parquet(path)
-        jvm = batch.sparkSession.sparkContext._jvm
-        conf = batch.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        spark, name = batch.sparkSession, f"batch={batch_id:012d}-{uuid.uuid4().hex}"
+        rows = batch.distinct().persist()
+        try:
+            low, high = rows.agg(F.min("entry_id"), F.max("entry_id")).first()
+            done = _committed(spark, f"{out_dir}/ids", batch_id)
+            if done and low is not None:
+                known = spark.read.schema("entry_id bigint").parquet(*done).where(
+                    F.col("entry_id").between(low, high))
+                new = rows.join(known, "entry_id", "left_anti")
+            else:
+                new = rows
+            new.select("entry_id").write.parquet(f"{out_dir}/ids/{name}")
+            added = new.groupBy(*keys).agg(*[c.alias(k) for k, c in totals.items()])
+            (latest_snapshot(spark, out_dir, schema, batch_id).unionByName(added).groupBy(*keys)
+             .agg(*[F.sum(k).alias(k) for k in totals]).write.parquet(f"{out_dir}/{name}"))
+        finally:
+            rows.unpersist()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for old in written:
             hp = jvm.org.apache.hadoop.fs.Path(old)
             hp.getFileSystem(conf).delete(hp, True)
-        written[:] = [path]
+        written[:] = [f"{out_dir}/{name}"]
     return write
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The newest committed snapshot of an aggregate stream (empty before the first batch)."""
+def _committed(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """Complete folders that micro-batches wrote, in the order of the batches, up to a batch."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("batch=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                if best is None or name[:18] > best[:18]:
-                    best = name
-    if best is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(out_dir, best))
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = sorted(f.getPath().getParent().toString() for f in found or [])
+    return [p for p in paths if before is None or int(p.rsplit("batch=", 1)[1][:12]) < before]
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str, schema, before: int | None = None) -> DataFrame:
+    """The newest committed snapshot of an aggregate stream (empty before the first batch)."""
+    done = _committed(spark, out_dir, before)
+    return spark.read.schema(schema).parquet(done[-1]) if done else spark.createDataFrame([], schema)
 
 
 _CUBE_SCHEMA = ("window_end timestamp_ntz, ai_tool string, purpose string, _rows bigint, "
@@ -164,14 +179,13 @@ def digest_cube_stream(log: DataFrame, out_dir: str, checkpoint: str,
 
     The cube is small (windows x tools x purposes) and every digest panel derives from it.
     """
-    entries = clean_stream(log).where(F.col("ts").isNotNull())
-    cube = (entries.groupBy(digest_window_end("ts", hour).cast("timestamp_ntz")
-                            .alias("window_end"), "ai_tool", "purpose")
-            .agg(F.count(F.lit(1)).alias("_rows"), F.count("duration").alias("_n"),
-                 F.sum("duration").alias("_s")))
-    return _run(cube.writeStream.outputMode("complete")
-                .option("checkpointLocation", checkpoint)
-                .foreachBatch(_snapshot_sink(out_dir)).trigger(availableNow=True).start())
+    entries = decode_entries(log.select("entry_id", "ts", "ai_tool", "purpose", "duration")).where(
+        F.col("ts").isNotNull()).select("entry_id", digest_window_end("ts", hour).cast("timestamp_ntz")
+                                        .alias("window_end"), "ai_tool", "purpose", "duration")
+    sink = _totals_sink(out_dir, ["window_end", "ai_tool", "purpose"], {
+        "_rows": F.count(F.lit(1)), "_n": F.count("duration"), "_s": F.sum("duration")}, _CUBE_SCHEMA)
+    return _run(entries.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(sink).trigger(availableNow=True).start())
 
 
 def digest_from_cube(cube: DataFrame) -> DataFrame:
@@ -209,14 +223,13 @@ _TOOL_DAY_SCHEMA = "day date, ai_tool string, n_entries bigint, total_duration b
 
 def tool_day_totals_stream(log: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Running entries and minutes per (day, tool); late rows update their old day."""
-    entries = clean_stream(log).where(F.col("ts").isNotNull() & F.col("ai_tool").isNotNull())
-    totals = (entries.groupBy(F.to_date("ts").alias("day"), "ai_tool")
-              .agg(F.count(F.lit(1)).alias("n_entries"),
-                   F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint")
-                   .alias("total_duration")))
-    return _run(totals.writeStream.outputMode("complete")
-                .option("checkpointLocation", checkpoint)
-                .foreachBatch(_snapshot_sink(out_dir)).trigger(availableNow=True).start())
+    entries = decode_entries(log.select("entry_id", "ts", "ai_tool", "duration")).where(
+        F.col("ts").isNotNull() & F.col("ai_tool").isNotNull()).select(
+        "entry_id", F.to_date("ts").alias("day"), "ai_tool", "duration")
+    sink = _totals_sink(out_dir, ["day", "ai_tool"], {
+        "n_entries": F.count(F.lit(1)), "total_duration": F.coalesce(F.sum("duration"), F.lit(0))}, _TOOL_DAY_SCHEMA)
+    return _run(entries.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(sink).trigger(availableNow=True).start())
 
 
 __all__ = [
