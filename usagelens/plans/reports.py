@@ -154,9 +154,10 @@ def _bundle(entries: DataFrame, by: Sequence[str], with_share: bool,
         _gid(["purpose"], dims)
     if with_share:
         for v in states:
-            total = F.max(F.when(F.col("_gid") == total_gid, F.col(f"_with_purpose_{v}")))
-            agg = agg.withColumn(f"_den_{v}", total.over(Window.partitionBy(*by)) if by
-                                 else agg.agg(total).scalar())
+            named = F.col(f"_with_purpose_{v}")
+            agg = agg.withColumn(f"_den_{v}", F.max(F.when(F.col("_gid") == total_gid, named)).over(
+                Window.partitionBy(*by)) if by else
+                agg.where(F.col("_gid") == total_gid).agg(F.max(named)).scalar())
 
     def row(cond: Column, panel: str, key: Column, figure) -> Column:
         return F.when(cond, F.struct(

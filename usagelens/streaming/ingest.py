@@ -122,10 +122,11 @@ def _totals_sink(out_dir: str, keys: list[str], totals: dict[str, Column], schem
 
     Each batch writes the ids it counted and a complete snapshot of the totals, both into fresh
     folders named by its number. A retried batch starts from the batches before it, so it counts
-    nothing twice. Once a snapshot is written, the older ones this same run wrote are removed;
-    folders of other runs are left alone.
+    nothing twice. Once a snapshot is written, those this same run wrote for batches before the last
+    are removed; the last one's is needed if the batch is tried again. Folders of other runs are
+    left alone.
     """
-    written: list[str] = []
+    written: list[tuple[int, str]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, f"batch={batch_id:012d}-{uuid.uuid4().hex}"
@@ -147,10 +148,11 @@ def _totals_sink(out_dir: str, keys: list[str], totals: dict[str, Column], schem
             rows.unpersist()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for old in written:
-            hp = jvm.org.apache.hadoop.fs.Path(old)
+        written.append((batch_id, f"{out_dir}/{name}"))
+        for old in [w for w in written if w[0] < batch_id - 1]:
+            hp = jvm.org.apache.hadoop.fs.Path(old[1])
             hp.getFileSystem(conf).delete(hp, True)
-        written[:] = [f"{out_dir}/{name}"]
+            written.remove(old)
     return write
 
 
