@@ -15,7 +15,7 @@ Delivery guarantees:
 - Aggregates are written per micro-batch as complete snapshots into fresh folders named by
   batch id. A retried batch writes another folder with the same content; nothing is added
   up across folders, so a retry can never count a row twice. ``latest_snapshot`` reads the
-  newest committed one; a run removes the older snapshots it wrote itself.
+  newest committed one; a run removes older snapshots it wrote itself.
 
 Every job runs with ``trigger(availableNow=True)``: it processes what is available, then
 stops; started again from its checkpoint, it resumes where it stopped.
