@@ -84,7 +84,7 @@ def test_streamed_totals_keep_no_state_and_survive_a_retry(spark, sf0001, tmp_pa
     query = ingest.digest_cube_stream(ingest.read_table_stream(spark, sf0001, "usage_log", ingest.USAGE_LOG),
                                       out, str(tmp_path / "checkpoint"))
     assert query.lastProgress.stateOperators == []
-    sink = ingest._totals_sink(str(tmp_path / "t"), ["k"], {"n": F.count(F.lit(1))}, "k string, n bigint")
+    sink = ingest._totals_sink(str(tmp_path / "t"), ["k"], {"n": F.count(F.lit(1))}, "k string, n bigint", [])
     batches = [[(1, "a"), (2, "a"), (2, "a")], [(2, "a"), (3, "b")], [(1, "a"), (4, "a")], []]
     for number in (0, 0, 1, 1, 2, 2, 3):  # every batch but the last is tried again
         sink(spark.createDataFrame(batches[number], "entry_id bigint, k string"), number)

@@ -117,16 +117,15 @@ def read_accepted(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- aggregate outputs -------------------------------------------------------------------
 
-def _totals_sink(out_dir: str, keys: list[str], totals: dict[str, Column], schema: str):
+def _totals_sink(out_dir: str, keys: list[str], totals: dict[str, Column], schema: str,
+                 written: list[tuple[int, str]]):
     """A micro-batch writer that adds new entries to the totals of all earlier batches.
 
     Each batch writes the ids it counted and a complete snapshot of the totals, both into fresh
     folders named by its number. A retried batch starts from the batches before it, so it counts
-    nothing twice. Once a snapshot is written, those this same run wrote for batches before the last
-    are removed; the last one's is needed if the batch is tried again. Folders of other runs are
-    left alone.
+    nothing twice. Snapshots of this run are listed in ``written``. Once one is written, those for
+    batches before the last are removed; the last one's is needed if the batch is tried again.
     """
-    written: list[tuple[int, str]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, f"batch={batch_id:012d}-{uuid.uuid4().hex}"
@@ -146,16 +145,33 @@ def _totals_sink(out_dir: str, keys: list[str], totals: dict[str, Column], schem
              .agg(*[F.sum(k).alias(k) for k in totals]).write.parquet(f"{out_dir}/{name}"))
         finally:
             rows.unpersist()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         written.append((batch_id, f"{out_dir}/{name}"))
-        for old in [w for w in written if w[0] < batch_id - 1]:
-            hp = jvm.org.apache.hadoop.fs.Path(old[1])
-            hp.getFileSystem(conf).delete(hp, True)
-            written.remove(old)
+        _remove_snapshots(spark, written, batch_id - 1)
     return write
 
 
+def _remove_snapshots(spark: SparkSession, written: list[tuple[int, str]], before: int) -> None:
+    """Remove the snapshots that this run wrote for batches before the given one."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for old in [w for w in written if w[0] < before]:
+        path = jvm.org.apache.hadoop.fs.Path(old[1])
+        path.getFileSystem(conf).delete(path, True)
+        written.remove(old)
+
+
+def _run_totals(entries: DataFrame, out_dir: str, checkpoint: str, keys: list[str],
+                totals: dict[str, Column], schema: str) -> StreamingQuery:
+    """Add all available entries to the totals; once they are committed, one snapshot remains."""
+    written: list[tuple[int, str]] = []
+    query = _run(entries.writeStream.option("checkpointLocation", checkpoint)
+                 .foreachBatch(_totals_sink(out_dir, keys, totals, schema, written))
+                 .trigger(availableNow=True).start())
+    if written:
+        _remove_snapshots(entries.sparkSession, written, written[-1][0])
+    return query
+
+
 def _committed(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
     """Complete folders that micro-batches wrote, in the order of the batches, up to a batch."""
     jvm = spark.sparkContext._jvm
@@ -184,10 +200,8 @@ def digest_cube_stream(log: DataFrame, out_dir: str, checkpoint: str,
     entries = decode_entries(log.select("entry_id", "ts", "ai_tool", "purpose", "duration")).where(
         F.col("ts").isNotNull()).select("entry_id", digest_window_end("ts", hour).cast("timestamp_ntz")
                                         .alias("window_end"), "ai_tool", "purpose", "duration")
-    sink = _totals_sink(out_dir, ["window_end", "ai_tool", "purpose"], {
+    return _run_totals(entries, out_dir, checkpoint, ["window_end", "ai_tool", "purpose"], {
         "_rows": F.count(F.lit(1)), "_n": F.count("duration"), "_s": F.sum("duration")}, _CUBE_SCHEMA)
-    return _run(entries.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(sink).trigger(availableNow=True).start())
 
 
 def digest_from_cube(cube: DataFrame) -> DataFrame:
@@ -228,10 +242,8 @@ def tool_day_totals_stream(log: DataFrame, out_dir: str, checkpoint: str) -> Str
     entries = decode_entries(log.select("entry_id", "ts", "ai_tool", "duration")).where(
         F.col("ts").isNotNull() & F.col("ai_tool").isNotNull()).select(
         "entry_id", F.to_date("ts").alias("day"), "ai_tool", "duration")
-    sink = _totals_sink(out_dir, ["day", "ai_tool"], {
+    return _run_totals(entries, out_dir, checkpoint, ["day", "ai_tool"], {
         "n_entries": F.count(F.lit(1)), "total_duration": F.coalesce(F.sum("duration"), F.lit(0))}, _TOOL_DAY_SCHEMA)
-    return _run(entries.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(sink).trigger(availableNow=True).start())
 
 
 __all__ = [
