@@ -9,11 +9,12 @@ expectation maximisation over the same segmentations.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -25,15 +26,13 @@ from usagelens.llm.vocabulary import Vocabulary, shared
 from usagelens.llm.workers import map_batches
 
 UNDETERMINED = "und"
-# Letters only, in lower case; very long runs are scored in parts, so that a product of piece
-# probabilities stays within double precision.
-WORD = re.compile(r"[^\W\d_]{1,24}")
-WORD_SQL = r"\p{L}{1,24}"
+WORD = re.compile(r"[^\W\d_]+")  # letters only; texts are lower-cased before
+WORD_SQL = r"\p{L}+"
 UNKNOWN_PROBABILITY = 1e-9
 TEXTS_PER_LANGUAGE = 500  # labelled texts per language used for fitting, about
 FITTING_ROUNDS = 3
-KEPT_WORDS = 300_000
-CHARS_AT_ONCE = 2_000_000
+KEPT_CHARS = 2_000_000  # of the words whose scores a task remembers
+CHARS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -90,19 +89,16 @@ def expected_counts(words: DataFrame, model: LanguageModel) -> DataFrame:
     column = {lang: i for i, lang in enumerate(model.languages)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(model.pieces.shape)
+        total, logs = np.zeros(model.pieces.shape), np.log(model.pieces)
         for batch in map(pa.RecordBatch.to_pandas, batches):
             for lang, rows in batch.groupby("lang"):
                 todo, weights = rows["word"].tolist(), rows["count"].to_numpy(float)
                 for block in blocks(todo):
                     lattice = Lattice(shared(model.vocabulary), block)
-                    p = model.pieces[lattice.piece, column[lang]]
-                    before, after = lattice.forward(p), lattice.backward(p)
+                    share = lattice.shares(logs[lattice.piece, column[lang]])
                     n, weights = weights[:len(block)], weights[len(block):]
-                    per_word = n / before[lattice.ends]
                     word = np.searchsorted(lattice.starts, lattice.source, side="right") - 1
-                    share = before[lattice.source] * p * after[lattice.target] * per_word[word]
-                    np.add.at(total[:, column[lang]], lattice.piece, share)
+                    np.add.at(total[:, column[lang]], lattice.piece, share * n[word])
         piece, lang = np.nonzero(total)
         yield pa.RecordBatch.from_pydict({"lang": [model.languages[i] for i in lang],
                                           "piece": piece, "n": total[piece, lang]})
@@ -112,64 +108,80 @@ def expected_counts(words: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class Scorer:
-    """Log-likelihoods of texts, remembering those of frequent words."""
+    """Finds the languages of texts, remembering the scores of words seen before."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
+        self.names = np.array([*model.languages, UNDETERMINED], object)
         self.vocabulary = shared(model.vocabulary)
+        self.logs = np.log(model.pieces)
         self.forget()
 
     def forget(self) -> None:
         self.row: dict[str, int] = {}
-        self.known = np.zeros((0, len(self.model.languages)))
+        self.known = np.zeros((0, len(self.names) - 1))
+        self.chars = 0
 
     def learn(self, words: list[str]) -> None:
         """Score every word that is not known yet."""
         found = [self.known]
         for block in blocks(words):
             lattice = Lattice(self.vocabulary, block)
-            total = lattice.forward(self.model.pieces[lattice.piece])[lattice.ends]
-            found.append(np.log(np.maximum(total, 1e-300)))
+            found.append(lattice.forward(self.logs[lattice.piece])[lattice.ends])
         self.row.update(zip(words, range(len(self.row), len(self.row) + len(words)), strict=True))
         self.known = np.concatenate(found)
+        self.chars += sum(map(len, words))
 
-    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and language the log-likelihood, and whether the text has a letter."""
-        if len(self.row) > KEPT_WORDS:
+    def languages(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each text's language and the probability of that among the learned ones."""
+        if self.chars > KEPT_CHARS:
             self.forget()
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [WORD.findall((t or "").lower()) for t in texts.to_pylist()]
+        if len(self.names) == 1:
+            return pa.array([UNDETERMINED] * len(words), pa.string()), pa.array([0.0] * len(words))
         self.learn(list(set().union(*words).difference(self.row)))
         total = np.array([self.known[np.fromiter(map(self.row.__getitem__, w), np.int64, len(w))]
-                          .sum(axis=0) for w in words]).reshape(len(texts), -1)
+                          .sum(axis=0) for w in words]).reshape(len(words), -1)
         letters = np.array([any(c.isalpha() for x in w for c in x) for w in words], bool)
-        return total, letters
+        odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        return (pa.array(self.names[np.where(letters, total.argmax(axis=1), -1)], pa.string()),
+                pa.array(np.where(letters, 1 / odds, 0.0)))
 
 
-def predict(docs: DataFrame, model: LanguageModel,
-            keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
     """The language of every whole text, from the text alone.
 
-    Returns the columns ``keep``, ``lang_pred`` and ``score``, the probability of that language among the
+    Returns the column ``key``, ``lang_pred`` and ``score``, the probability of that language among the
     learned ones (0 to 1). A NULL text or one without a letter is ``und`` with score 0. Ties take
-    the alphabetically first language. Rows and ids may repeat; each row has its own result.
+    the alphabetically first language. Rows and keys may repeat; each row has its own result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
-        names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in small_batches(batches, CHARS_AT_ONCE, 0):
-            total, letters = scorer.score([t or "" for t in batch.column(0).to_pylist()])
-            if model.languages:
-                best = total.argmax(axis=1)
-                odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            else:
-                best, odds, letters = np.zeros(len(total), int), np.ones(len(total)), letters & False
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(names[np.where(letters, best, -1)], pa.string()),
-                 pa.array(np.where(letters, 1 / odds, 0.0))], names=schema.names)
-
-    kept = docs.select(*keep)
-    schema = StructType([*kept.schema, StructField("lang_pred", StringType()),
+        for batch in small_batches(batches, CHARS_AT_ONCE):
+            yield pa.RecordBatch.from_arrays([batch.column(0), *scorer.languages(batch.column(1))],
+                                             names=schema.names)
+
+    rows = docs.select(key, docs["text"].cast("string").alias("whole_text"))
+    schema = StructType([rows.schema[0], StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
-    rows = docs.select(docs["text"].cast("string").alias("whole_text"), *keep)
     return map_batches(rows, run, schema)
+
+
+def relabel(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang`` set to the language of ``text``, without texts of no language.
+
+    Both columns are strings; all others, whatever their names, stay as they are.
+    """
+    names = docs.columns
+    text, lang = names.index("text"), names.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
+        for batch in small_batches(batches, CHARS_AT_ONCE, text):
+            found = scorer.languages(batch.column(text))[0]
+            columns = [found if i == lang else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(
+                pc.not_equal(found, UNDETERMINED))
+
+    schema = StructType([StructField(f.name, f.dataType) for f in docs.schema])
+    return map_batches(docs, run, schema)

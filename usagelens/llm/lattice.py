@@ -93,23 +93,27 @@ class Lattice:
         owner = np.concatenate([*owner[::-1], np.zeros(0, np.int64)])
         return arcs[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(self.ends))
 
-    def forward(self, weights: np.ndarray) -> np.ndarray:
-        """Per position, the summed weight of all segmentations of the word up to there.
+    def forward(self, logs: np.ndarray) -> np.ndarray:
+        """Per position, the logarithm of the summed weight of all segmentations of the word up to there.
 
-        ``weights`` holds one value per arc, or one row of values per arc.
+        ``logs`` holds the logarithm of one weight per arc, or one row of them per arc.
+        Logarithms keep words of any length within double precision.
         """
-        total = np.zeros((self.size, *weights.shape[1:]))
-        total[self.starts] = 1.0
+        total = np.zeros((self.size, *logs.shape[1:]))
         for arcs, first in self.steps():
-            total[self.target[arcs][first]] = np.add.reduceat(
-                total[self.source[arcs]] * weights[arcs], first)
+            ways = total[self.source[arcs]] + logs[arcs]
+            top = np.maximum.reduceat(ways, first)
+            rest = np.exp(ways - np.repeat(top, np.diff(np.append(first, len(ways))), axis=0))
+            total[self.target[arcs][first]] = top + np.log(np.add.reduceat(rest, first))
         return total
 
-    def backward(self, weights: np.ndarray) -> np.ndarray:
-        """Per position, the summed weight of all segmentations of the word from there on."""
-        total = np.zeros(self.size)
-        total[self.ends] = 1.0
+    def shares(self, logs: np.ndarray) -> np.ndarray:
+        """Per arc, the share that segmentations with it have in the summed weight of its word."""
+        total = self.forward(logs)
+        share = np.exp(total[self.source] + logs - total[self.target])  # among arcs to one target
+        passed = np.zeros(self.size)
+        passed[self.ends] = 1.0
         for arcs, _ in reversed(list(self.steps())):
-            total += np.bincount(self.source[arcs], weights[arcs] * total[self.target[arcs]],
-                                 self.size)
-        return total
+            share[arcs] *= passed[self.target[arcs]]
+            np.add.at(passed, self.source[arcs], share[arcs])
+        return share
