@@ -5,9 +5,11 @@ All texts, credentials and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from usagelens.llm import (
     tokenize,
     toxicity,
 )
+from usagelens.llm.lattice import Lattice
 from usagelens.llm.vocabulary import Vocabulary
 
 ODD = ["", None, " \n\t", "é ▁ x\0y 你好 🙂", "word", "a b c", "long " * 5_000]
@@ -82,15 +85,54 @@ def test_language_of_held_out_texts(spark, vocabulary):
     assert {r.lang_pred for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
-def test_word_likelihood_sums_all_segmentations(vocabulary):
+@pytest.mark.parametrize("word", ["thereof", "overseas" * 13, "ж" * 40])
+def test_word_likelihood_sums_all_segmentations(vocabulary, word):
     chance = np.random.default_rng(1).random(len(vocabulary.surfaces) + 1) / 50
-    piece = {p: chance[i] for i, p in enumerate(vocabulary.surfaces) if p}
-    word, total = "thereof", [1.0]
+    piece = {p: Fraction(chance[i]) for i, p in enumerate(vocabulary.surfaces) if p}
+    total = [Fraction(1)]
     for end in range(1, len(word) + 1):
-        total.append(sum(total[a] * piece.get(word[a:end], 0) for a in range(end)))
+        total.append(sum(total[a] * piece.get(word[a:end], 0) for a in range(max(0, end - 20), end)))
+    exact = math.log(total[-1].numerator) - math.log(total[-1].denominator)
     model = language.LanguageModel(("x",), chance[:, None], vocabulary)
-    found, _ = language.Scorer(model).score([word])
-    assert np.exp(found[0, 0]) == pytest.approx(total[-1])
+    scorer = language.Scorer(model)
+    scorer.learn([word, "other"])
+    assert scorer.known[0, 0] == pytest.approx(exact)
+
+
+def test_expected_pieces_of_a_word(vocabulary):
+    logs = np.log(np.random.default_rng(2).random(len(vocabulary.surfaces) + 1) / 50)
+    words = ["thereof", "there", "a"]
+    lattice = Lattice(vocabulary, words)
+    share = lattice.shares(logs[lattice.piece])
+    expected = np.zeros(len(share))
+    for start, end in zip(lattice.starts, lattice.ends, strict=True):
+        paths = [([], start, 0.0)]  # every segmentation in full
+        done = []
+        while paths:
+            arcs, at, weight = paths.pop()
+            if at == end:
+                done.append((arcs, math.exp(weight)))
+            else:
+                paths += [([*arcs, i], lattice.target[i], weight + logs[lattice.piece[i]])
+                          for i in np.flatnonzero(lattice.source == at)]
+        for arcs, weight in done:
+            expected[arcs] += weight / sum(w for _, w in done)
+    assert share == pytest.approx(expected)
+
+
+def test_relabelled_documents_keep_their_columns(spark, vocabulary):
+    docs = spark.createDataFrame(
+        [(1, 0.5, "the house with garden", "de", "x", [1]), (1, 0.5, "the house with garden", "de", "x", [1]),
+         (2, None, None, "en", None, None), (3, 0.1, "12 34", "en", "x", []), (4, 0.2, "das haus", None, "y", [2])],
+        "doc_id bigint, score double, text string, lang string, lang_pred string, whole_text array<int>")
+    labelled = spark.createDataFrame([(1, "the house with garden", "en"), (2, "das haus mit garten", "de")],
+                                     "doc_id bigint, text string, lang string")
+    found = language.relabel(docs, language.fit(labelled, vocabulary))
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 0.5, "the house with garden", "en", "x", [1]), (1, 0.5, "the house with garden", "en", "x", [1]),
+        (4, 0.2, "das haus", "de", "y", [2])]
+    assert language.relabel(docs.limit(0), language.fit(labelled, vocabulary)).count() == 0
 
 
 def test_secrets_match_plain_patterns(spark):
@@ -264,6 +306,26 @@ def test_repeated_lines_match_brute_force(spark):
                     for i, t in enumerate(texts)}
 
 
+def test_line_removal_keeps_other_columns(spark):
+    text = "one line\nanother"
+    docs = spark.createDataFrame(
+        [("a", text, 1, 7, 0), ("b", "one line", 2, 8, 1), ("c", "ONE  line\nnew\n", 3, 9, 2), (None, None, 4, None, 3),
+         ("e", " \n", 5, 0, 4)], "removed_lines string, text string, doc_id bigint, n_removed int, c0 int")
+    found = lines.without_repeats(docs)
+    assert found.columns == docs.columns
+    assert {r.doc_id: tuple(r) for r in found.collect()} == {
+        1: ("a", text, 1, 7, 0), 3: ("c", "new\n", 3, 9, 2), 4: (None, None, 4, None, 3), 5: ("e", " \n", 5, 0, 4)}
+    assert {r.doc_id: (r.n_removed, r.text) for r in lines.deduplicate(docs).collect()}[2] == (1, "")
+    assert lines.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_line_removal_in_a_very_long_text(spark):
+    rows = [(1, "the same line\n" * 60_000 + "\n".join(f"line {i} of this text has its own number" for i in range(60_000)))]
+    found = lines.deduplicate(spark.createDataFrame(rows, "doc_id bigint, text string")).first()
+    assert found.n_removed >= 59_999 and found.text.startswith("the same line\n")
+    assert found.text.count("the same line") == 1
+
+
 def test_word_hashes_ignore_case_and_place():
     hashes, first = leaks.word_hashes(pa.array(["One two\tONE", None, "two", ""]))
     assert first.tolist() == [0, 3, 3, 4, 4]

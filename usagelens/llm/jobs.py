@@ -96,8 +96,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that an earlier document or line already has."""
-    return lines.deduplicate(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_removed", "text")
+    return lines.deduplicate(read_table(spark, data_dir, "documents"))
 
 
 # Sites whose pages a crawl keeps or drops whatever their URLs look like.

@@ -9,12 +9,14 @@ The earliest line of each group of equals or neighbours stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from usagelens.llm.batches import small_batches
 from usagelens.llm.hashing import FACTOR, mixed, word_hashes
@@ -62,6 +64,14 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lists.flatten(), text, np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def chosen_lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines of each text (column 1) whose numbers column 2 lists, their texts and numbers."""
+    lines, text, number = split_lines(batch.column(1))
+    owner = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(2)).to_numpy())
+    place = np.searchsorted(text, owner) + batch.column(2).flatten().to_numpy()
+    return lines.take(pa.array(place)), owner, number[place].astype(np.int32)
+
+
 def signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -105,11 +115,7 @@ def neighbourhoods(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, CHARS_AT_ONCE // 4):
-            lines, text, number = split_lines(batch.column(1))
-            wanted = batch.column(2)
-            owner = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy())
-            place = np.searchsorted(text, owner) + wanted.flatten().to_numpy()
-            chosen = lines.take(pa.array(place))
+            chosen, owner, number = chosen_lines(batch)
             h = LineHashes(chosen)
             n = h.last - h.first
             line = np.repeat(np.arange(len(chosen)), n)
@@ -120,7 +126,7 @@ def neighbourhoods(docs: DataFrame) -> DataFrame:
             kind = np.repeat(["s", "d", "f"], [len(line), len(line), len(chosen)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner[row])),
-                 pa.array(number[place][row].astype(np.int32)), pa.array(kind.tolist(), pa.string()),
+                 pa.array(number[row]), pa.array(kind.tolist(), pa.string()),
                  signed(np.concatenate((same_place, rest, h.part(h.first, h.last))))],
                 names=["doc_id", "line", "kind", "key"])
 
@@ -162,8 +168,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
              .join(earliest, ["swap", "key"])
              .withColumn("of", F.expr("CASE kind WHEN 's' THEN s WHEN 'd' THEN f ELSE d END"))
              .where("of < at").select("at", "of").distinct())
-    texts = close.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"), "lines") \
-        .where(F.expr("array_contains(lines, line)")).select(here.alias("at"), "words")
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, CHARS_AT_ONCE):
+            chosen, owner, number = chosen_lines(batch)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(number), chosen],
+                                             names=["doc_id", "line", "words"])
+
+    texts = map_batches(close, take, "doc_id bigint, line int, words string").select(here.alias("at"), "words")
     near = pairs.join(texts, "at").join(texts.toDF("of", "of_words"), "of")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,17 +194,50 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                         F.col("at.line").alias("of_line")).union(near.select("doc_id", "line", "of.*"))
 
 
+def cleaned(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated lines and, last, the number of lines removed.
+
+    Columns are named by their position (``c0``, ``c1``, ...), so that no name of ``docs`` can clash.
+    """
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    key, text = docs.columns.index("doc_id"), docs.columns.index("text")
+    removed = (written(repeated_lines(docs), "repeated_lines").groupBy(F.col("doc_id").alias("id"))
+               .agg(F.collect_set("line").alias("removed")))
+    rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    count = f"c{len(rows.columns)}"
+    schema = StructType([*[StructField(f.name, f.dataType) for f in rows.schema], StructField(count, LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, CHARS_AT_ONCE, text):
+            *columns, numbers = batch.columns
+            counts = pc.fill_null(pc.list_value_length(numbers), 0).to_numpy()
+            changed = counts > 0
+            texts = []
+            for i in np.flatnonzero(changed).tolist():
+                lines = columns[text][i].as_py().split("\n")
+                keep = np.ones(len(lines), bool)
+                keep[numbers[i].values.to_numpy()] = False
+                texts.append("\n".join(compress(lines, keep)))
+            columns[text] = pc.replace_with_mask(columns[text], pa.array(changed), pa.array(texts, columns[text].type))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64))], names=schema.names)
+
+    return map_batches(rows.join(removed, F.col(f"c{key}") == F.col("id"), "left").drop("id"), run, schema)
+
+
 def deduplicate(docs: DataFrame) -> DataFrame:
-    """``docs`` without lines that repeat an earlier one, with ``n_removed`` lines per document.
+    """Every row's ``doc_id``, number of removed lines (``n_removed``) and remaining ``text``.
+
+    A text of which all lines are repeated becomes empty, and NULL stays NULL.
+    """
+    return cleaned(docs.select("doc_id", "text")).select(
+        F.col("c0").alias("doc_id"), F.col("c2").alias("n_removed"), F.col("c1").alias("text"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs``, with all its columns, without repeated lines; texts of which nothing else is left go.
 
-    Every row and column stays; a text of which all lines are repeated becomes empty, and NULL
-    stays NULL.
+    Texts that were blank before stay, and NULL stays NULL.
     """
-    removed = (written(repeated_lines(docs), "repeated_lines").groupBy("doc_id")
-               .agg(F.collect_set("line").alias("removed_lines")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(
-        F.col("removed_lines"), i)), "\n")
-    return (docs.join(removed, "doc_id", "left")
-            .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("n_removed", F.coalesce(F.size("removed_lines"), F.lit(0)))
-            .select(*docs.columns, "n_removed"))
+    rows, size = cleaned(docs), len(docs.columns)
+    text = f"c{docs.columns.index('text')}"
+    return rows.where(f"c{size} = 0 OR {text} RLIKE '\\\\S'").drop(f"c{size}").toDF(*docs.columns)
