@@ -162,9 +162,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
 
-    def still_open(group: DataFrame) -> DataFrame:
-        """Entries of the shingles whose texts are in several components, with the largest of these."""
-        placed = entries.join(group.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+    def still_open(entries: DataFrame, group: DataFrame) -> DataFrame:
+        """Those ``entries`` whose shingle's texts are in several components, with the largest of these.
+
+        Components only merge, so a shingle that is left out once need not be looked at again.
+        """
+        placed = entries.select("doc_id", "n", "i", "shingle").join(group.toDF("doc_id", "component"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
         several = placed.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy(
             "shingle").agg(
@@ -178,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     compared, group, found_some = links, links.toDF("id", "component"), True
     enough, step = sets.count(), 0
-    placed = still_open(group)
+    placed = still_open(entries, group)
     while found_some and (placed.agg(F.sum("pairs_each")).first()[0] or 0) > enough:
         # A few texts of each shingle's largest component against those in the others.
         hubs = placed.where("component = main").groupBy(
@@ -192,7 +195,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         new = written(verified(pairs, docs, width, percent), "jaccard_links")
         compared, links, found_some = compared.union(pairs), links.union(new), not new.isEmpty()
         group = components(links)
-        placed, step = still_open(group), step + 1
+        placed, step = still_open(placed, group), step + 1
     placed = placed.join(sets.select("doc_id", "profile"), "doc_id")
     other = placed.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"),
                           F.col("i").alias("i_b"), F.col("component").alias("component_b"),
