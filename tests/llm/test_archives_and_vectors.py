@@ -57,6 +57,20 @@ def test_vector_links_match_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    r = np.random.default_rng(6)
+    rows = []
+    for length in (4, 12, 16):
+        base = r.normal(size=(5, length))
+        rows += [*base, *(base * 2), base[0]]  # the same directions again, and one equal vector
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id bigint, embedding array<float>")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in vectors.near_duplicates(table).collect()}
+    cosine = [[len(a) == len(b) and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95 for b in rows] for a in rows]
+    assert {i: n for i, (n, _) in found.items()} == {i: sum(c) - 1 for i, c in enumerate(cosine)}
+    assert all(found[i][1] == c.index(True) for i, c in enumerate(cosine))
+    assert vectors.near_duplicates(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("common", [0, 0.7, 0.9])
 def test_index_finds_pairs_of_vectors_with_a_common_direction(common):
     r = np.random.default_rng(3)

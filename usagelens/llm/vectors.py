@@ -186,23 +186,35 @@ def near_duplicates(rows: DataFrame, least_cosine: float = 0.95) -> DataFrame:
 
     Returns per row ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable by links) and ``kept`` (whether that is its own). Vectors that are NULL,
-    zero, or hold NULL or non-finite components link with nothing, nor do those of another length
-    than the most. Ids must be unique and not NULL.
+    zero, or hold NULL or non-finite components link with nothing. Vectors of different lengths have
+    no cosine; each length has an index of its own, so there should be few of them. Ids must be
+    unique and not NULL.
     """
     rows = rows.select(F.col("vec_id").cast("bigint").alias("id"),
                        F.col("embedding").cast("array<float>").alias("vector"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = rows.where(F.col("vector").isNotNull()).where(
         ~bad & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"),
-                        F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return alone
-    usable = usable.where(F.size("vector") == lengths["n"])
     distinct = written(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                        .select("id", "copies", "vector"), "vectors")
-    count = distinct.count()
+    found = rows.sparkSession.createDataFrame([], "id bigint, links bigint, linked_to bigint")
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().where("count > 1").collect()
+    for length, count in lengths:
+        found = found.union(linked(distinct.where(F.size("vector") == length), count, least_cosine))
+    group = components(found.select(F.col("id").alias("a"), F.col("linked_to").alias("b")))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    results = distinct.join(counts, "id", "left").join(group, "id", "left").select(
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"))
+    joined = usable.join(results, "vector").select("id", "n_links", "component_id")
+    return rows.select("id").join(joined, "id", "left").select(
+        F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        F.coalesce("component_id", "id").alias("component_id"),
+        (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
+
+
+def linked(distinct: DataFrame, count: int, least_cosine: float) -> DataFrame:
+    """Links found among ``count`` different vectors (id, copies, vector) of one length."""
     chosen = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < SAMPLE / count * (1 << 20))
     sample = chosen.select("vector").toArrow()["vector"].combine_chunks()
     if len(sample) == 0:
@@ -218,14 +230,4 @@ def near_duplicates(rows: DataFrame, least_cosine: float = 0.95) -> DataFrame:
              .select("id", "copies", "vector", "codes", "table", "bucket",
                      F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"),
                      (F.col("part") > F.col("other")).cast("int").alias("side")))
-    found = written(compare(units, least_cosine), "vector_links")
-    group = components(found.select(F.col("id").alias("a"), F.col("linked_to").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    results = distinct.join(counts, "id", "left").join(group, "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
-    linked = usable.join(results, "vector").select("id", "n_links", "component_id")
-    return rows.select("id").join(linked, "id", "left").select(
-        F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
-        (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
+    return written(compare(units, least_cosine), "vector_links")
