@@ -11,6 +11,7 @@ from usagelens.llm.batches import text_offsets
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that its powers can be divided out modulo 2**64
+KEPT_POWERS = 1 << 20  # 16 MB per worker; only longer texts need more, and only while they are hashed
 
 
 @cache
@@ -21,8 +22,17 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-@cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the factor and of its inverse; only a table of fixed size is kept."""
+    return _kept_powers() if size <= KEPT_POWERS else _new_powers(size)
+
+
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(KEPT_POWERS)
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(FACTOR, -1, 1 << 64)
     found = []
     for base in (FACTOR, inverse):
@@ -55,8 +65,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     new_text[ends] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | new_text[:-1]))
     stops = np.flatnonzero(inside[1:-1] & (~inside[2:] | new_text[1:])) + 1
-    size = 1 << max(16, int(len(data) + 1).bit_length())
-    powers, inverses = _powers(size)
+    powers, inverses = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * powers[:len(data)], out=sums[1:])
     hashes = (sums[stops] - sums[starts]) * inverses[starts]
