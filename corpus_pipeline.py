@@ -16,16 +16,12 @@ from usagelens.llm.vocabulary import Vocabulary
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set every document's language from its text; documents without any language go."""
-    model = language.fit(docs, Vocabulary.load())
-    found = language.predict(docs, model, keep=docs.columns)
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    return language.relabel(docs, language.fit(docs, Vocabulary.load()))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every line once, in its earliest document; documents left without text go."""
-    return (lines.deduplicate(docs).where("n_removed = 0 OR text RLIKE '\\\\S'")
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
+    return lines.without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
