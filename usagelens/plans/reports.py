@@ -1,10 +1,11 @@
-"""Dashboards and digests as long tables, each from one grouping-sets aggregate.
+"""Dashboards and digests as long tables, from grouping-sets aggregates.
 
 Every panel of a dashboard is a group-by over the same entries. Instead of one scan and
 shuffle per panel, all grouping keys go into one ``GROUPING SETS`` aggregate: the rows are
 expanded once per set inside the scan stage, partially aggregated there, and shuffled as
 small partial aggregates. ``grouping_id`` tells which set a result row belongs to, so a
-rolled-up NULL is never mistaken for a NULL key (those are dropped per panel).
+rolled-up NULL is never mistaken for a NULL key (those are dropped per panel). Only dashboards
+with many scopes aggregate each set by itself, to bound the memory of a task.
 
 Layouts: dashboards give ``scope, panel, key1, key2, metric, value``; the statistics bundle
 and digests give ``panel, key, value`` (with a scope or window column where there are many).
@@ -13,6 +14,7 @@ and digests give ``panel, key, value`` (with a scope or window column where ther
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,8 +56,10 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
     insights), each over the scope's own entries. Time panels use entries with a timestamp
     in ``[start, end)``, and each scope's calendar spans its own first to last day or week.
 
-    Everything comes from one aggregate. A window over its rows tells each day and week the next
-    one with data, so that its row also yields the empty ones in between.
+    The whole log's panels come from one aggregate. With many scopes nearly every entry starts a
+    group of its own in each panel, so each set of keys is then aggregated by itself: a task holds
+    the groups of one set at a time, not of all. A window over the groups tells each day and week
+    the next one with data, so that its row also yields the empty ones in between.
     """
     scope = F.col(scope_col) if scope_col else F.lit("all")
     base = entries.where(F.col(scope_col).isNotNull()) if scope_col else entries
@@ -69,15 +73,21 @@ def dashboard(entries: DataFrame, scope_col: str | None = None, all_panels: bool
     sets = [["purpose"], ["purpose", "ai_tool"], ["ai_tool"], ["day"], ["week_end"]]
     if all_panels:
         sets.append(["manager"])
-    agg = base.groupingSets(
-        [[F.col("scope"), *[F.col(c) for c in s]] for s in sets],
-        "scope", *_DIMS,
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("duration").alias("_n"),
-        F.sum("duration").alias("_s"),
-    )
+    figures = [F.count(F.lit(1)).alias("_rows"), F.count("duration").alias("_n"),
+               F.sum("duration").alias("_s")]
+
+    def groups(keys: list[str]) -> DataFrame:
+        none = {d: F.lit(None).cast(base.schema[d].dataType).alias(d) for d in _DIMS if d not in keys}
+        return base.groupBy("scope", *keys).agg(*figures).select(
+            "scope", *[none.get(d, d) for d in _DIMS], F.lit(_gid(keys, _DIMS)).alias("_gid"),
+            "_rows", "_n", "_s")
+
+    if scope_col:
+        agg = reduce(DataFrame.unionAll, map(groups, sets))
+    else:
+        agg = base.groupingSets(
+            [[F.col("scope"), *[F.col(c) for c in s]] for s in sets], "scope", *_DIMS,
+        ).agg(F.grouping_id().alias("_gid"), *figures)
 
     def is_set(grouped: list[str]) -> Column:
         cond = F.col("_gid") == _gid(grouped, _DIMS)
