@@ -64,6 +64,12 @@ def test_purpose_classifier_accuracy(spark, sf001):
     assert pred.where("not holdout").count() > 0
 
 
+def test_purposes_are_predicted_from_stored_features(spark, sf0001):
+    read = jobs.purpose_classifier(spark, sf0001).inputFiles()
+    assert read
+    assert not [f for f in read if "usage_log" in f]
+
+
 def test_forecast_and_segments_cover_every_tool_and_user(spark, sf001):
     fc = jobs.weekly_entries_forecast(spark, sf001)
     assert fc.where("forecast_entries < 0").count() == 0
