@@ -60,6 +60,15 @@ def test_month_snapshot_and_export(spark, sf0001):
     assert exported.select("entry_id").distinct().count() == named.count()
 
 
+def test_export_folders_hold_only_csv_files(spark, tmp_path):
+    df = spark.createDataFrame([(1, "Ann"), (2, "ann"), (3, " Ann"), (4, None)], "entry_id bigint, name string")
+    out = io.export_per_value(df, "name", str(tmp_path / "export"))
+    folders = [f for f in os.scandir(out) if f.is_dir()]
+    assert len(folders) == 3
+    for folder in folders:
+        assert [os.path.splitext(f)[1] for f in os.listdir(folder)] == [".csv"]
+
+
 def test_jdbc_round_trip(spark, sf0001):
     back = jobs.jdbc_round_trip(spark, sf0001)
     assert back.rdd.getNumPartitions() > 1
