@@ -231,6 +231,25 @@ def test_similar_texts_match_brute_force(spark, width, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_shared_shingles_are_found_in_one_shuffle(spark, capsys):
+    r = random.Random(4)
+    few = {s: r.sample(range(40), k) for s, k in enumerate((1, 2, 3, jaccard.FEW, jaccard.FEW + 1, 30))}
+    rows = [(d, 10 + d % 4, [s for s, texts in few.items() if d in texts]) for d in range(40)]
+    found = jaccard.shared_shingles(
+        spark.createDataFrame(rows, "doc_id bigint, n bigint, first array<bigint>"), "n = n_b AND i <= i_b")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    expected = set()
+    for s, texts in few.items():
+        for d in texts:
+            partners = tuple(sorted(e for e in texts if len(texts) <= jaccard.FEW and d < e and rows[d][1] == rows[e][1]
+                                    and rows[d][2].index(s) <= rows[e][2].index(s)))
+            if partners or len(texts) > jaccard.FEW:
+                expected.add((s, d, len(texts), partners))
+    assert any(partners for *_, partners in expected)
+    assert {(x.shingle, x.doc_id, x.texts, tuple(x.partners)) for x in found.collect()} == expected
+
+
 def test_benchmark_passages_with_edits(spark):
     items = [prose(100 + i, 12 + 3 * i, [f"w{i}x{k}" for k in range(40)]) for i in range(10)]
     texts, expected = [*ODD], set()

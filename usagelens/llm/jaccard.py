@@ -4,9 +4,11 @@ Shingles are put in a global order, rare ones first. Two similar sets must share
 few of that order, so only those are joined. Length, position and a profile of the rest rule out
 most pairs before the texts themselves are compared.
 
-Large groups of near copies would give a pair for every two members. Instead the texts of each
-shared shingle are compared with a few from its largest component, until that finds no link or
-few pairs are left. Only texts that are still in different components are then paired.
+The few texts of a rare shingle are paired with each other while the index is built, so it is
+shuffled only once. For frequent shingles, large groups of near copies would give a pair for every
+two members. Instead the texts of each are compared with a few from its largest component, until
+that finds no link or few pairs are left. Only texts that are still in different components are
+then paired.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.batches import small_batches
@@ -28,6 +30,7 @@ from usagelens.llm.workers import map_batches
 COUNTERS = 1 << 20  # of the frequency sketch: 4 MB, whatever the corpus
 BLOCKS = 64
 PROFILE = 16  # longs; their bits mark the hash classes of a set's shingles
+FEW = 8  # texts of a shingle that are all paired with each other at once
 HUBS = 8  # texts of a shingle's largest component that each of its other texts is compared with
 GROWTH = 8  # times as many in each further step, when few other texts are left
 CHARS_AT_ONCE = 1_000_000
@@ -135,6 +138,23 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(profiles_allow(percent)).select("a", "b"))
 
 
+def shared_shingles(sets: DataFrame, room: str) -> DataFrame:
+    """The first shingles of ``sets`` that several texts share: one row per shingle and text.
+
+    ``texts`` counts a shingle's texts. If they are few, ``partners`` holds those of larger id
+    that ``room`` allows, and texts without any are left out; otherwise it is empty.
+    """
+    by_id = Window.partitionBy("shingle").orderBy("doc_id")
+    everywhere = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later = F.collect_list(F.struct("doc_id", "n", "i")).over(by_id.rowsBetween(1, FEW - 1))
+    allowed = room.replace("n_b", "x.n").replace("i_b", "x.i")
+    return (sets.select("doc_id", "n", F.posexplode("first").alias("i", "shingle"))
+            .withColumn("texts", F.count("*").over(everywhere)).where("texts > 1")
+            .withColumn("later", later)
+            .withColumn("partners", F.expr(f"transform(filter(later, x -> texts <= {FEW} AND {allowed}), x -> x.doc_id)"))
+            .where(f"texts > {FEW} OR size(partners) > 0").drop("later"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts linked by a Jaccard index of at least ``percent`` / 100.
 
@@ -149,15 +169,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Equal sets: one text stands for all of them.
     copies = written(found.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("a")),
                      "jaccard_copies")
-    sets = found.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    entries = sets.select("doc_id", "n", F.posexplode("first").alias("i", "shingle"))
-    entries = written(entries.join(
-        entries.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shingle")
-        .drop("texts"), "jaccard_index")
 
     # Sizes must be alike, and enough must follow the shared shingle, for the needed overlap.
     room = (f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) AND "
             f"{100 + percent} * least(n - i, n_b - i_b) >= {percent} * (n + n_b)")
+    index = written(shared_shingles(
+        found.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), room), "jaccard_index")
+    # Only these can have links; all later steps read their texts and profiles alone.
+    ids = written(index.select(F.explode(F.concat(F.array("doc_id"), "partners")).alias("doc_id")).distinct(),
+                  "jaccard_ids")
+    sets = written(found.select("doc_id", "n", "profile").join(ids, "doc_id", "left_semi"), "jaccard_profiles")
+    docs = written(docs.join(ids, "doc_id", "left_semi"), "jaccard_candidates")
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
@@ -180,8 +202,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     compared, group, found_some = links, links.toDF("id", "component"), True
-    enough, step = sets.count(), 0
-    placed = still_open(entries, group)
+    enough, step = copies.count(), 0
+    placed = still_open(index.where(f"texts > {FEW}"), group)
     while found_some and (placed.agg(F.sum("pairs_each")).first()[0] or 0) > enough:
         # A few texts of each shingle's largest component against those in the others.
         hubs = placed.where("component = main").groupBy(
@@ -202,7 +224,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                           F.col("profile").alias("profile_b"))
     rest = ordered(placed.join(other, "shingle").where(
         f"doc_id < b AND component <> component_b AND {room} AND {profiles_allow(percent)}"))
-    rest = written(rest.distinct().join(compared, ["a", "b"], "left_anti"), "jaccard_pairs")
+    apart = (index.select(F.col("doc_id").alias("a"), F.explode("partners").alias("b")).distinct()
+             .join(group.toDF("a", "component"), "a", "left").join(group.toDF("b", "component_b"), "b", "left")
+             .where("coalesce(component, a) <> coalesce(component_b, b)").select("a", "b"))
+    rest = written(rest.union(plausible(apart, sets, percent)).distinct().join(compared, ["a", "b"], "left_anti"),
+                   "jaccard_pairs")
     new = written(verified(rest, docs, width, percent), "jaccard_links")
     if not new.isEmpty():
         group = components(links.union(new))
