@@ -218,7 +218,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         compared, links, found_some = compared.union(pairs), links.union(new), not new.isEmpty()
         group = components(links)
         placed, step = still_open(placed, group), step + 1
-    placed = placed.join(sets.select("doc_id", "profile"), "doc_id")
+    # A few thousand texts of one shingle are little data but many pairs: don't start from one task.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(tasks, "doc_id").join(sets.select("doc_id", "profile"), "doc_id")
     other = placed.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"),
                           F.col("i").alias("i_b"), F.col("component").alias("component_b"),
                           F.col("profile").alias("profile_b"))
