@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 
 from usagelens.llm import (
+    components,
     jaccard,
     jobs,
     language,
@@ -231,6 +232,36 @@ def test_similar_texts_match_brute_force(spark, width, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_near_copies_are_first_compared_with_the_most_typical(spark, monkeypatch):
+    r, compared = random.Random(5), []
+    words = [f"w{k}" for k in range(150)]
+    texts = [" ".join(words)]
+    for t in range(60):  # copies with two words changed: similar to the first text, not to each other
+        copy = list(words)
+        for k in r.sample(range(5, 145, 10), 2):
+            copy[k] = f"changed{t}x{k}"
+        texts.insert(r.randrange(len(texts) + 1), " ".join(copy))
+    verified = jaccard.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "verified", counted)
+    found = jaccard.near_duplicates(table(spark, texts), 4, 85).collect()
+    assert {x.component_id for x in found} == {0}
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_finished_components_take_no_further_step(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "written", lambda df, job: steps.append(job) or df.localCheckpoint())
+    links = spark.createDataFrame([(1, 2), (3, 1), (1, 4), (9, 7)], "a bigint, b bigint")
+    assert {tuple(x) for x in components.components(links).collect()} == {
+        (1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (9, 7)}
+    assert len(steps) == 1
+
+
 def test_shared_shingles_are_found_in_one_shuffle(spark, capsys):
     r = random.Random(4)
     few = {s: r.sample(range(40), k) for s, k in enumerate((1, 2, 3, jaccard.FEW, jaccard.FEW + 1, 30))}

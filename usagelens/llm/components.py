@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from usagelens.llm.store import written
 
 
+def unfinished(edges: DataFrame) -> bool:
+    """Whether some node of ``edges`` (u, v) has several smaller neighbours, or smaller and larger ones."""
+    ends = edges.select("u", F.lit(1).alias("smaller")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("u").agg(F.sum("smaller").alias("all"), F.min("smaller").alias("least")).where(
+        "all > least").count() > 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from every linked id: ``id`` and ``component``.
 
     ``links`` has two bigint columns, ``a`` and ``b``. Alternates between linking each node's
-    larger neighbours and its smaller ones to the smallest of them, until nothing changes; each
-    step is an aggregate and a join, whatever a node's number of links.
+    larger neighbours and its smaller ones to the smallest of them, until every node is linked to
+    its component's smallest id alone; each step is an aggregate and a join, whatever a node's
+    number of links.
     """
     edges = written(links.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "components")
-    state = None
-    while (now := edges.agg(F.count("*"), F.expr("sum(xxhash64(u, v) % 1000000007)")).first()) != state:
-        state = now
+    while unfinished(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = (both.where("v > u").join(least, "u")

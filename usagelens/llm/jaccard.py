@@ -6,8 +6,8 @@ most pairs before the texts themselves are compared.
 
 The few texts of a rare shingle are paired with each other while the index is built, so it is
 shuffled only once. For frequent shingles, large groups of near copies would give a pair for every
-two members. Instead the texts of each are compared with a few from its largest component, until
-that finds no link or few pairs are left. Only texts that are still in different components are
+two members. Instead the texts of each are compared with a few from its largest component, as long as
+that leaves far fewer pairs. Only texts that are still in different components are
 then paired.
 """
 
@@ -32,7 +32,7 @@ BLOCKS = 64
 PROFILE = 16  # longs; their bits mark the hash classes of a set's shingles
 FEW = 8  # texts of a shingle that are all paired with each other at once
 HUBS = 8  # texts of a shingle's largest component that each of its other texts is compared with
-GROWTH = 8  # times as many in each further step, when few other texts are left
+GROWTH = 8  # times as many in each further step, if the last one left so much fewer pairs
 CHARS_AT_ONCE = 1_000_000
 
 
@@ -167,14 +167,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = written(signatures(docs, width, percent, frequencies(docs, width)), "jaccard_sets")
     # Equal sets: one text stands for all of them.
-    copies = written(found.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("a")),
-                     "jaccard_copies")
+    copies = written(found.where("n > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("a"), F.count("*").alias("texts")), "jaccard_copies")
+    # Mostly few, so that the sets need no shuffle to leave these out.
+    repeats = written(found.select("doc_id", "digest").join(copies.where("texts > 1"), "digest").where(
+        "doc_id > a").select("doc_id"), "jaccard_repeats")
 
     # Sizes must be alike, and enough must follow the shared shingle, for the needed overlap.
     room = (f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) AND "
             f"{100 + percent} * least(n - i, n_b - i_b) >= {percent} * (n + n_b)")
     index = written(shared_shingles(
-        found.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), room), "jaccard_index")
+        found.where("n > 0").join(repeats, "doc_id", "left_anti"), room), "jaccard_index")
     # Only these can have links; all later steps read their texts and profiles alone.
     ids = written(index.select(F.explode(F.concat(F.array("doc_id"), "partners")).alias("doc_id")).distinct(),
                   "jaccard_ids")
@@ -191,41 +194,50 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         """
         placed = entries.select("doc_id", "n", "i", "shingle").join(group.toDF("doc_id", "component"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
-        several = placed.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy(
+        several = placed.groupBy("shingle", "component").agg(
+            F.count("*").alias("texts"), F.min("i").alias("i")).groupBy(
             "shingle").agg(
                 F.sum("texts").alias("texts"), F.sum(F.expr("texts * texts")).alias("inside"),
-                F.max_by("component", F.struct("texts", F.xxhash64(
+                F.max_by("component", F.struct("texts", -F.col("i"), F.xxhash64(
                     "component", F.pmod("shingle", F.lit(HUBS))))).alias("main")).where("texts * texts > inside")
         pairs_each = F.expr("(texts * texts - inside) / texts / 2").alias("pairs_each")
         return written(placed.join(several.select("shingle", "main", pairs_each), "shingle"),
                        "jaccard_open")
 
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    compared, group, found_some = links, links.toDF("id", "component"), True
+    def pairs_left(entries: DataFrame) -> float:
+        return entries.agg(F.sum("pairs_each")).first()[0] or 0
+
+    links = docs.sparkSession.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    compared, group = links, links.toDF("id", "component")
     enough, step = copies.count(), 0
     placed = still_open(index.where(f"texts > {FEW}"), group)
-    while found_some and (placed.agg(F.sum("pairs_each")).first()[0] or 0) > enough:
-        # A few texts of each shingle's largest component against those in the others.
+    before, left = float("inf"), pairs_left(placed)
+    while enough < left < before / GROWTH:
+        # A few texts of each shingle's largest component against those in the others. Where a
+        # shingle comes early, few rarer ones precede it: such texts have the least of their own
+        # and are similar to the most others.
         hubs = placed.where("component = main").groupBy(
             "shingle", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS * GROWTH ** step)).alias("slot")).agg(F.min_by(
                 F.struct(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("i").alias("i_b")),
-                F.xxhash64("doc_id", F.lit(step))).alias("hub"))
+                F.struct("i", F.xxhash64("doc_id", F.lit(step)))).alias("hub"))
         pairs = ordered(placed.where("component <> main").join(
             hubs.select("shingle", "hub.*"), "shingle").where(room))
         pairs = written(plausible(pairs, sets, percent).join(compared, ["a", "b"], "left_anti"),
                         "jaccard_pairs")
         new = written(verified(pairs, docs, width, percent), "jaccard_links")
-        compared, links, found_some = compared.union(pairs), links.union(new), not new.isEmpty()
+        compared, links = compared.union(pairs), links.union(new)
         group = components(links)
         placed, step = still_open(placed, group), step + 1
-    # A few thousand texts of one shingle are little data but many pairs: don't start from one task.
+        before, left = left, pairs_left(placed)
+    # A few thousand texts of one shingle are little data but many pairs, so the number of tasks is
+    # fixed. Those of its largest component are not compared with each other.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = placed.repartition(tasks, "doc_id").join(sets.select("doc_id", "profile"), "doc_id")
+    placed = placed.join(sets.select("doc_id", "profile"), "doc_id").repartition(tasks, "shingle")
     other = placed.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"),
                           F.col("i").alias("i_b"), F.col("component").alias("component_b"),
                           F.col("profile").alias("profile_b"))
-    rest = ordered(placed.join(other, "shingle").where(
-        f"doc_id < b AND component <> component_b AND {room} AND {profiles_allow(percent)}"))
+    rest = ordered(placed.where("component <> main").join(other, "shingle").where(
+        f"component <> component_b AND (component_b = main OR doc_id < b) AND {room} AND {profiles_allow(percent)}"))
     apart = (index.select(F.col("doc_id").alias("a"), F.explode("partners").alias("b")).distinct()
              .join(group.toDF("a", "component"), "a", "left").join(group.toDF("b", "component_b"), "b", "left")
              .where("coalesce(component, a) <> coalesce(component_b, b)").select("a", "b"))

@@ -18,5 +18,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a re-read of the table, not the work before it.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    # Nobody reads the new folder before the job ends, so tasks may put their files there
+    # themselves; otherwise one process moves them all, one by one.
+    df.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
